@@ -43,7 +43,7 @@ def as_versions(arrivals: DataFrame, order: Column) -> DataFrame:
                     order.alias("first_key"), order.alias("last_key")))
 
 
-def merge_versions(versions: DataFrame) -> DataFrame:
+def merge_versions(versions: DataFrame, keys=None) -> DataFrame:
     """One row per key: last arrival's value, flag and ``updated``; first's ids.
 
     ``versions`` carries ``first_key``/``last_key``, the arrival order of the
@@ -51,12 +51,13 @@ def merge_versions(versions: DataFrame) -> DataFrame:
     partial before the shuffle on the key, so each key moves at most once
     per input partition.
     """
+    keys = KEY if keys is None else keys
     last = F.struct("value", "validated", "updated", "last_key")
     first = F.struct("familyid", "paramcd", "imported", "first_key")
-    merged = versions.groupBy(*KEY).agg(
+    merged = versions.groupBy(*keys).agg(
         F.max_by(last, F.col("last_key")).alias("l"),
         F.min_by(first, F.col("first_key")).alias("f"))
-    return merged.select(*KEY, "f.familyid", "f.paramcd", "l.value", "l.validated",
+    return merged.select(*keys, "f.familyid", "f.paramcd", "l.value", "l.validated",
                          "f.imported", "l.updated", "f.first_key", "l.last_key")
 
 

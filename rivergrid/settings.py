@@ -61,3 +61,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared scratch folder for one job run."""
     return f"{shared_dir(spark)}/rivergrid/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package_with_tasks() -> None:
+    """Pickle this package's functions by value inside Python tasks.
+
+    Grouped-map and map-in-pandas tasks then run on executors where the
+    package is not installed; nothing needs to be copied to the cluster.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["rivergrid"])

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivergrid.settings import DEFAULT_OFFSET, DEFAULT_PARAMS
+from rivergrid.settings import DEFAULT_OFFSET, DEFAULT_PARAMS, ship_package_with_tasks
 
 FETCH_SCHEMA = ("request_id long, attempt int, url string, fetched_at timestamp, "
                 "http_status int, body string, error string")
@@ -64,6 +64,8 @@ def fetch_with_retry(requests: DataFrame, transport: Transport, max_attempts: in
     null status and the error text.  ``parallelism`` caps concurrent
     requests to the service (one connection per task).
     """
+    ship_package_with_tasks()
+
     def run(batches):
         for pdf in batches:
             out = []
