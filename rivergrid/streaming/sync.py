@@ -33,8 +33,12 @@ def start_sync(spark: SparkSession, source_path: str, root: str, offset: str = D
     """
     from rivergrid.plans.jobs import store_arrivals
 
-    stream = (spark.readStream.schema(READING_ARRIVALS)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_path))
+    reader = spark.readStream.schema(READING_ARRIVALS).option("maxFilesPerTrigger", files_per_batch)
+    folder, name = _stream_folder(spark, source_path)
+    if name is not None:
+        # A file stream watches a folder; a single file is watched through its folder.
+        reader = reader.option("pathGlobFilter", name)
+    stream = reader.parquet(folder)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         store_arrivals(batch.sparkSession, batch, root, offset, batch=str(batch_id))
@@ -45,6 +49,16 @@ def start_sync(spark: SparkSession, source_path: str, root: str, offset: str = D
     return writer.start()
 
 
+def _stream_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """``(folder, None)`` for a folder, ``(parent, file name)`` for a single file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return hpath.getParent().toString(), hpath.getName()
+    return path, None
+
+
 def sync_until_caught_up(spark: SparkSession, source_path: str, root: str,
                          offset: str = DEFAULT_OFFSET, files_per_batch: int = 1) -> str:
     """Run the stream until every available arrival is merged; returns the table path."""
