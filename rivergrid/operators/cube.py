@@ -16,8 +16,9 @@ Plan shape, chosen for scale:
   most one entry per axis position, so it is bounded by the axis length and
   never by the volume of a hot sensor;
 * sparse entries become dense arrays with linear array functions
-  (``transform``/``flatten``/``array_repeat``), never a pivot on time and
-  never a shuffle of the dense grid.
+  (``transform``/``flatten``/``array_repeat``), never a pivot on time;
+  every shuffle moves sparse cells, and dense arrays are built only after
+  the last one, where they are written or returned.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from rivergrid.functions.naming import variable_name
 from rivergrid.functions.quality import is_real
 from rivergrid.functions.times import epoch_seconds, local_day
 from rivergrid.operators.dimensions import SITE_METADATA_COLUMNS
-from rivergrid.settings import DEFAULT_OFFSET
+from rivergrid.settings import DEFAULT_OFFSET, MAX_AXIS_PER_DAY
 
 SERIES_KEY = ["day", "familyid", "paramcd"]
 
@@ -101,7 +102,10 @@ def series_cells(cr: DataFrame, axis: DataFrame) -> DataFrame:
 
 
 def _densify(cells: Column, n: Column, field: str, dtype: str) -> Column:
-    """Scatter sorted sparse entries into an array of length ``n`` in linear time."""
+    """Scatter sorted sparse entries into an array of length ``n`` in linear time.
+
+    A null ``cells`` (a series without readings that day) gives ``n`` nulls.
+    """
     none = F.lit(None).cast(dtype)
 
     def piece(x, i):
@@ -109,15 +113,55 @@ def _densify(cells: Column, n: Column, field: str, dtype: str) -> Column:
         return F.concat(F.array_repeat(none, x["ts_idx"] - prev - 1), F.array(x[field].cast(dtype)))
 
     last = F.coalesce(F.element_at(cells, -1)["ts_idx"], F.lit(0))
-    return F.concat(F.flatten(F.transform(cells, piece)), F.array_repeat(none, n - last))
+    dense = F.concat(F.flatten(F.transform(cells, piece)), F.array_repeat(none, n - last))
+    return F.when(cells.isNull(), F.array_repeat(none, n)).otherwise(dense)
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's ``spark.sql.shuffle.partitions`` (sized for the cluster)."""
+    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    try:
+        return max(1, int(value))
+    except (TypeError, ValueError):
+        return max(1, df.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread(df: DataFrame, *keys) -> DataFrame:
+    """Hash-partition sparse rows on ``keys`` into the session's shuffle partition count.
+
+    Used right before rows are expanded to dense arrays.  Adaptive execution
+    would coalesce a small sparse shuffle into a few tasks and leave the
+    expansion, many times larger than its input, to those few; an explicit
+    count is kept as it is.
+    """
+    return df.repartition(shuffle_partitions(df), *keys)
+
+
+def grid_cells(cr: DataFrame, axis: DataFrame) -> DataFrame:
+    """Sparse ``cells`` of every series of the daily grid; null where a series has no reading.
+
+    Everything up to here is sparse: no shuffle ever moves a dense array.
+    """
+    return cube_grid(cr).join(series_cells(cr, axis), SERIES_KEY, "left")
+
+
+def densify(sparse: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Replace sparse ``cells`` by dense ``values`` and ``flags`` with the day's ``times``.
+
+    ``lengths`` (``axis_lengths``) has one row per day, so it is broadcast
+    and the dense arrays are built in the tasks that already hold the
+    sparse rows, after the last shuffle.
+    """
+    cols = [c for c in sparse.columns if c != "cells"]
+    j = sparse.join(F.broadcast(lengths), "day")
+    return j.select(*cols, "times",
+                    _densify(F.col("cells"), F.col("times"), "value", "double").alias("values"),
+                    _densify(F.col("cells"), F.col("times"), "validated", "int").alias("flags"))
 
 
 def series_arrays(cr: DataFrame, axis: DataFrame) -> DataFrame:
     """Dense ``values`` and ``flags`` of every series with readings that day."""
-    cells = series_cells(cr, axis).join(axis_lengths(axis), "day")
-    return cells.select(*SERIES_KEY, "times",
-                        _densify(F.col("cells"), F.col("times"), "value", "double").alias("values"),
-                        _densify(F.col("cells"), F.col("times"), "validated", "int").alias("flags"))
+    return densify(series_cells(cr, axis), axis_lengths(axis))
 
 
 def cube_matrix(cr: DataFrame, axis: DataFrame | None = None) -> DataFrame:
@@ -127,26 +171,39 @@ def cube_matrix(cr: DataFrame, axis: DataFrame | None = None) -> DataFrame:
     long as the axis.
     """
     axis = time_axis(cr) if axis is None else axis
-    arrays = series_arrays(cr, axis)
-    grid = cube_grid(cr).join(axis_lengths(axis), "day")
-    full = grid.join(arrays.drop("times"), SERIES_KEY, "left")
-    return full.select(
-        *SERIES_KEY, "times",
-        F.coalesce("values", F.array_repeat(F.lit(None).cast("double"), F.col("times"))).alias("values"),
-        F.coalesce("flags", F.array_repeat(F.lit(None).cast("int"), F.col("times"))).alias("flags"))
+    return densify(spread(grid_cells(cr, axis), *SERIES_KEY), axis_lengths(axis))
+
+
+# A day's axis array holds at most MAX_AXIS_PER_DAY longs; the axes of up to
+# this many bytes (about 97 days at the worst case) are broadcast.
+AXIS_BROADCAST_BYTES = 64 << 20
+
+
+def with_axis_arrays(df: DataFrame, axis: DataFrame, max_days: int | None = None) -> DataFrame:
+    """Attach each day's ``times`` and ``axis`` array to the rows of that day.
+
+    The axes are broadcast only when ``max_days`` (an upper bound on the
+    number of days) proves them small; otherwise the join is left to
+    Catalyst and adaptive execution.
+    """
+    axes = axis_arrays(axis)
+    if max_days is not None and max_days * MAX_AXIS_PER_DAY * 8 <= AXIS_BROADCAST_BYTES:
+        axes = F.broadcast(axes)
+    return df.join(axes, "day")
 
 
-def padded_readings(matrix: DataFrame, axis: DataFrame, carry=()) -> DataFrame:
+def padded_readings(sparse: DataFrame, axis: DataFrame, carry=(), max_days: int | None = None) -> DataFrame:
     """The dense grid as long rows: one per day, family, parameter and axis time.
 
-    Generated by exploding each series' arrays next to its day's axis; the
-    dense rows are produced where they are needed and never shuffled.
-    Columns named in ``carry`` are passed through unchanged.
+    ``sparse`` holds the grid's sparse ``cells`` (``grid_cells``).  The dense
+    rows are generated by exploding each series next to its day's axis, in
+    the task that holds the series; they are never shuffled.  Columns named
+    in ``carry`` are passed through unchanged.
     """
-    axes = axis_arrays(axis).drop("times")
-    j = matrix.join(axes, "day")
-    z = F.arrays_zip(F.col("axis").alias("time"), F.col("values").alias("value"),
-                     F.col("flags").alias("validated"))
+    j = with_axis_arrays(spread(sparse, *SERIES_KEY), axis, max_days)
+    z = F.arrays_zip(F.col("axis").alias("time"),
+                     _densify(F.col("cells"), F.col("times"), "value", "double").alias("value"),
+                     _densify(F.col("cells"), F.col("times"), "validated", "int").alias("validated"))
     return (j.select(*carry, *SERIES_KEY, F.inline(z))
             .select(*carry, "day", "familyid", "paramcd", "time", "value", "validated"))
 

@@ -19,6 +19,17 @@ def readings(spark: SparkSession, folder: str, offset: str = DEFAULT_OFFSET) ->
     return cube.cube_readings(upserted(spark, folder), offset)
 
 
+def day_bound(spark: SparkSession, folder: str, offset: str = DEFAULT_OFFSET) -> int:
+    """An upper bound on the number of days with readings: local days of all arrival times.
+
+    A one-column scan with partial aggregation; the result is a handful of
+    dates whatever the volume.
+    """
+    from rivergrid.functions.times import local_day
+    arrivals = read_table(spark, folder, "reading_arrivals")
+    return arrivals.select(local_day(F.col("ts"), offset).alias("day")).distinct().count()
+
+
 def site_meta(spark: SparkSession, folder: str) -> DataFrame:
     return site_metadata(read_table(spark, folder, "site_assets"),
                          read_table(spark, folder, "active_sites"))
@@ -72,7 +83,7 @@ def padded_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The dense family x time x parameter grid of each day as long rows."""
     cr = readings(spark, folder)
     axis = cube.time_axis(cr)
-    return cube.padded_readings(cube.cube_matrix(cr, axis), axis)
+    return cube.padded_readings(cube.grid_cells(cr, axis), axis, max_days=day_bound(spark, folder))
 
 
 PADDED_READINGS_SQL = with_ctes(READINGS_CTE, body="SELECT * FROM padded")
@@ -84,9 +95,9 @@ def padded_region_readings(spark: SparkSession, folder: str) -> DataFrame:
                .select("familyid", "nfie_hydro_region_num", "nfie_hydro_region_name"))
     cr = readings(spark, folder)
     axis = cube.time_axis(cr)
-    matrix = cube.cube_matrix(cr, axis).join(regions, "familyid")
-    return cube.padded_readings(matrix, axis,
-                                carry=("nfie_hydro_region_num", "nfie_hydro_region_name"))
+    sparse = cube.grid_cells(cr, axis).join(regions, "familyid")
+    return cube.padded_readings(sparse, axis, carry=("nfie_hydro_region_num", "nfie_hydro_region_name"),
+                                max_days=day_bound(spark, folder))
 
 
 PADDED_REGION_READINGS_SQL = with_ctes(READINGS_CTE, SITE_METADATA_CTE, body="""

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivergrid.functions.ids import site_of_family
-from rivergrid.functions.naming import output_path
 from rivergrid.functions.times import local_day
 from rivergrid.operators import attributes, cube, subsets, upsert
 from rivergrid.operators.dimensions import seeded_sample, sensor_metadata, site_metadata
@@ -82,35 +81,37 @@ def publish_cube(spark: SparkSession, observations: DataFrame, meta: DataFrame,
                  max_cells: int = publication.MAX_FILE_CELLS) -> dict:
     """Build each day's cube from stored readings and publish every non-empty subset.
 
-    Writes ``root/subsets`` (partitioned by level, day, member),
-    ``root/time_axis`` (by day) and, with ``files``, one file per subset
-    under ``root/files`` plus ``root/manifest``.  Returns their paths.
+    Writes ``root/time_axis`` (by day), ``root/subset_rows`` (the sparse
+    subset rows, staged once so later steps neither recompute the cube nor
+    list the partitioned table), ``root/subsets`` (partitioned by level,
+    day, member) and, with ``files``, one file per subset under
+    ``root/files`` plus ``root/manifest``.  Returns their paths.
     """
     cr = cube.cube_readings(observations.select("ts", "seriesid", "familyid", "paramcd", "value",
                                                 "validated"))
     axis = cube.time_axis(cr)
     publication.write_axis(axis, f"{root}/time_axis")
     axis = publication.read_axis(spark, f"{root}/time_axis")
-    matrix = cube.cube_matrix(cr, axis)
-    desc = cube.sensor_descriptions(matrix.select(*cube.SERIES_KEY), sensors)
+    lengths = cube.axis_lengths(axis)
+    sparse = cube.grid_cells(cr, axis)
+    desc = cube.sensor_descriptions(sparse.select(*cube.SERIES_KEY), sensors)
     membership = subsets.subset_membership(meta)
     if levels is not None:
         membership = membership.where(F.col("level").isin(list(levels)))
     fams = subsets.subset_families(membership, cube.day_families(cr))
-    rows = (fams.join(matrix, ["day", "familyid"]).join(desc, cube.SERIES_KEY, "left")
-            .select("level", "member", "day", "familyid", "paramcd", "layer_idx", "values", "flags",
+    rows = (fams.join(sparse, ["day", "familyid"]).join(desc, cube.SERIES_KEY, "left")
+            .select("level", "member", "day", "familyid", "paramcd", "layer_idx", "cells",
                     "description"))
-    publication.write_subsets(rows, f"{root}/subsets")
-    out = {"subsets": f"{root}/subsets", "time_axis": f"{root}/time_axis"}
+    publication.stage_subset_rows(rows, f"{root}/subset_rows")
+    staged = publication.read_subset_rows(spark, f"{root}/subset_rows")
+    publication.write_subsets(staged, lengths, f"{root}/subsets")
+    out = {"subsets": f"{root}/subsets", "subset_rows": f"{root}/subset_rows",
+           "time_axis": f"{root}/time_axis"}
     if files:
-        pub = publication.read_subsets(spark, f"{root}/subsets")
         variables = cube.cube_variables(cr)
         attr_json = publication.attributes_json(attributes.variable_attributes(variables, attrs))
-        axes = cube.axis_arrays(axis).drop("times")
-        file_rows = (pub.join(meta, "familyid").join(axes, "day").join(attr_json, "day", "left")
-                     .withColumn("path", output_path(F.lit(f"{root}/files"), F.col("level"),
-                                                     F.col("member"), F.col("day"))))
-        manifest = publication.export_files(file_rows, max_cells)
+        manifest = publication.export_files(staged, meta, cube.axis_arrays(axis), attr_json, lengths,
+                                            f"{root}/files", max_cells)
         manifest.write.mode("overwrite").parquet(f"{root}/manifest")
         out["manifest"] = f"{root}/manifest"
     return out
@@ -128,11 +129,17 @@ def _stored(spark: SparkSession, folder: str, root: str, arrivals: DataFrame | N
 
 
 def subset_publish(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Publish every day's cube per non-empty subset; return the subset table."""
+    """Publish every day's cube per non-empty subset; return the published rows.
+
+    The rows returned are those written to the partitioned table, built
+    from the staged sparse rows rather than by listing every
+    ``level/day/member`` folder of the table.
+    """
     root = _root(spark, root, "subset_publish")
     meta, sensors, attrs = _dims(spark, folder)
     out = publish_cube(spark, _stored(spark, folder, root), meta, sensors, attrs, root, files=False)
-    return publication.read_subsets(spark, out["subsets"])
+    lengths = cube.axis_lengths(publication.read_axis(spark, out["time_axis"]))
+    return publication.published_rows(publication.read_subset_rows(spark, out["subset_rows"]), lengths)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -161,11 +168,12 @@ def read_back(spark: SparkSession, subsets_path: str, axis_path: str, level: str
 
     Only cells holding a reading (non-null flag) are returned.
     """
-    pub = publication.read_subsets(spark, subsets_path).where(F.col("level") == level)
-    axes = cube.axis_arrays(publication.read_axis(spark, axis_path)).drop("times")
+    pub = publication.read_level(spark, subsets_path, level)
+    axis = publication.read_axis(spark, axis_path)
+    days = axis.select("day").distinct().count()
     z = F.arrays_zip(F.col("axis").alias("time"), F.col("values").alias("value"),
                      F.col("flags").alias("validated"))
-    rows = pub.join(axes, "day").select("day", "familyid", "paramcd", F.inline(z))
+    rows = cube.with_axis_arrays(pub, axis, days).select("day", "familyid", "paramcd", F.inline(z))
     return rows.where(F.col("validated").isNotNull()).select(
         "day", "familyid", "paramcd", "time", "value", "validated")
 

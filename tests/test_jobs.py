@@ -86,6 +86,34 @@ def test_export_files_and_refusal(spark, tmp_path):
         jobs.publish_cube(spark, stored, meta, sensors, attrs, str(tmp_path / "refuse"), max_cells=10)
 
 
+def test_exported_files_hold_the_published_arrays(spark, tmp_path):
+    import math
+    folder = data_dir(SMALL)
+    root = str(tmp_path / "files")
+    meta, sensors, attrs = jobs._dims(spark, folder)
+    stored = jobs._stored(spark, folder, root)
+    out = jobs.publish_cube(spark, stored, meta, sensors, attrs, root)
+    manifest = jobs.read_manifest(spark, out["manifest"]).collect()
+    table = publication.read_subsets(spark, out["subsets"])
+    assert len(manifest) == table.select("level", "member", "day").distinct().count()
+    picked = [m for m in manifest if m.level in ("national", "huc_l2")][:3]
+    for m in picked:
+        z = publication.read_npz(m.path)
+        want = (table.where((F.col("level") == m.level) & (F.col("day") == F.lit(m.day))
+                            & (F.col("member").eqNullSafe(F.lit(m.member)))).collect())
+        assert z["familyid"].shape == (m.layers,)
+        for r in want:
+            i = r.layer_idx - 1
+            assert z["familyid"][i] == r.familyid
+            got_v = z[f"v{r.paramcd}_value"][i]
+            got_f = z[f"v{r.paramcd}_validated"][i]
+            assert len(got_v) == len(r["values"]) == m.times
+            for gv, gf, wv, wf in zip(got_v, got_f, r["values"], r["flags"]):
+                assert (math.isnan(gv) and wv is None) or gv == wv
+                assert (gf == -1 and wf is None) or gf == wf
+            assert z[f"v{r.paramcd}_description"][i] == (r.description or "")
+
+
 def test_build_dimensions(spark, tmp_path):
     out = {r.table_name: r.row_count for r in jobs.build_dimensions(spark, data_dir("odd"), str(tmp_path / "d")).collect()}
     assert set(out) == set(jobs.DIMENSION_TABLES)
