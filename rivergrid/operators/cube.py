@@ -232,3 +232,19 @@ def families_with_data(cr: DataFrame, site_meta: DataFrame) -> DataFrame:
     real = cr.where(is_real(F.col("value"))).select("day", "paramcd", "familyid").distinct()
     return real.join(site_meta.select("familyid"), "familyid", "left_semi").select(
         "day", "paramcd", "familyid")
+
+
+def day_completeness(cr: DataFrame, axis: DataFrame) -> DataFrame:
+    """Per day and series: axis instants holding a reading, their share of the axis, first and last.
+
+    A gauge that stopped reporting shows a low share and an early
+    ``last_time``.  Readings that round to one second fill one instant.
+    The axis lengths (one row per day) are broadcast.
+    """
+    filled = (cr.select(*SERIES_KEY, "time").distinct()
+              .groupBy(*SERIES_KEY).agg(F.count("*").cast("int").alias("readings"),
+                                        F.min("time").alias("first_time"),
+                                        F.max("time").alias("last_time")))
+    return (filled.join(F.broadcast(axis_lengths(axis)), "day")
+            .select(*SERIES_KEY, "readings", "times",
+                    (F.col("readings") / F.col("times")).alias("share"), "first_time", "last_time"))

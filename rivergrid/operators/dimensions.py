@@ -105,15 +105,34 @@ def active_site_filter(sites: DataFrame, assets: DataFrame, as_of: _dt.date,
             .join(recent, ["agency_cd", "site_no"], "left_semi"))
 
 
-def site_batches(sites: DataFrame, n: int) -> DataFrame:
-    """Distinct site numbers in byte order, batch ``ceil(i / n)``.
+def global_rank(df: DataFrame, key: str, rank_col: str = "rank") -> DataFrame:
+    """``df`` with the 1-based position of each row in ascending ``key`` order.
 
-    The rank is global; the site list is catalog-sized (tens of thousands),
-    so one ordered pass is cheap.
+    ``key`` must be unique.  Rows are range-partitioned and sorted within
+    their partitions; each partition's offset comes from a table of one
+    count per partition, so no single task ever holds all rows (a global
+    ``row_number`` window would).
     """
+    from rivergrid.operators.cube import shuffle_partitions
+    ordered = (df.repartitionByRange(shuffle_partitions(df), F.col(key))
+               .sortWithinPartitions(key)
+               .withColumn("_part", F.spark_partition_id())
+               .withColumn("_local", F.monotonically_increasing_id()
+                           - F.shiftleft(F.col("_part").cast("long"), 33)))
+    counts = ordered.groupBy("_part").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition: a size bounded by the partition count.
+    return (ordered.join(F.broadcast(offsets), "_part")
+            .withColumn(rank_col, (F.col("_offset") + F.col("_local") + 1).cast("long"))
+            .drop("_part", "_local", "_offset"))
+
+
+def site_batches(sites: DataFrame, n: int) -> DataFrame:
+    """Distinct site numbers in byte order, batch ``ceil(i / n)``."""
     distinct = sites.where(F.col("site_no").isNotNull()).select("site_no").distinct()
-    i = F.row_number().over(Window.orderBy(F.col("site_no")))
-    return distinct.select("site_no", F.ceil(i / F.lit(n)).cast("int").alias("batch"))
+    ranked = global_rank(distinct, "site_no", "_i")
+    return ranked.select("site_no", F.ceil(F.col("_i") / F.lit(n)).cast("int").alias("batch"))
 
 
 def seeded_sample(df: DataFrame, key: str, n: int, seed: str, rank_col: str = "rank") -> DataFrame:

@@ -74,3 +74,37 @@ def upsert_observations(arrivals: DataFrame, order: Column | None = None) -> Dat
 def with_day(readings: DataFrame, offset: str = DEFAULT_OFFSET) -> DataFrame:
     """Readings tagged with their local calendar day at a fixed offset."""
     return readings.withColumn("day", local_day(F.col("ts"), offset))
+
+
+def revision_report(arrivals: DataFrame, offset: str = DEFAULT_OFFSET,
+                    order: Column | None = None) -> DataFrame:
+    """Per local day: readings, arrivals, and how the final version differs from the first.
+
+    For every key the first and last arrival are folded with
+    ``min_by``/``max_by`` (partial aggregation, one shuffle on the key),
+    then the keys are counted per day.  ``revised`` counts readings whose
+    value or qualifier text changed between the two, ``value_changed``
+    those whose value changed (a null counts as a value), ``promoted``
+    provisional readings that ended approved, ``demoted`` the reverse, and
+    ``unchanged_repeats`` readings that arrived more than once without a
+    change (replays).
+    """
+    order = F.col("ingest_seq") if order is None else order
+    version = F.struct("value", "qualifiers")
+    keyed = (arrivals.where(F.col("ts").isNotNull() & F.col("seriesid").isNotNull())
+             .select(*KEY, "value", "qualifiers", order.alias("_order"))
+             .groupBy(*KEY).agg(F.min_by(version, F.col("_order")).alias("f"),
+                                F.max_by(version, F.col("_order")).alias("l"),
+                                F.count("*").alias("n")))
+    same_value = F.col("f.value").eqNullSafe(F.col("l.value"))
+    same_flags = F.col("f.qualifiers").eqNullSafe(F.col("l.qualifiers"))
+    first_ok = validated_flag(F.col("f.qualifiers")) == 1
+    last_ok = validated_flag(F.col("l.qualifiers")) == 1
+    return (keyed.groupBy(local_day(F.col("ts"), offset).alias("day"))
+            .agg(F.count("*").alias("readings"),
+                 F.sum("n").cast("long").alias("arrivals"),
+                 F.count_if(~(same_value & same_flags)).alias("revised"),
+                 F.count_if(~same_value).alias("value_changed"),
+                 F.count_if(~first_ok & last_ok).alias("promoted"),
+                 F.count_if(first_ok & ~last_ok).alias("demoted"),
+                 F.count_if((F.col("n") > 1) & same_value & same_flags).alias("unchanged_repeats")))

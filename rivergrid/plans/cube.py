@@ -174,3 +174,18 @@ SELECT * FROM (
   FROM (SELECT DISTINCT day, paramcd, familyid FROM readings
         WHERE value IS NOT NULL AND value <> -999999 AND familyid IN (SELECT familyid FROM site_meta)))
 WHERE rank <= 10""")
+
+
+def day_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and series, the share of the day's axis instants holding a reading."""
+    cr = readings(spark, folder)
+    return cube.day_completeness(cr, cube.time_axis(cr))
+
+
+DAY_COMPLETENESS_SQL = with_ctes(READINGS_CTE, body="""
+SELECT r.day, r.familyid, r.paramcd, CAST(r.readings AS INTEGER) AS readings, a.times,
+       r.readings / a.times AS share, r.first_time, r.last_time
+FROM (SELECT day, familyid, paramcd, count(DISTINCT time) AS readings, min(time) AS first_time,
+             max(time) AS last_time
+      FROM readings GROUP BY day, familyid, paramcd) r
+JOIN (SELECT day, CAST(count(*) AS INTEGER) AS times FROM axis GROUP BY day) a ON a.day = r.day""")

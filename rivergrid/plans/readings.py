@@ -90,3 +90,26 @@ def validated_flags(spark: SparkSession, folder: str) -> DataFrame:
 VALIDATED_FLAG_SQL = """
 SELECT qualifiers, CASE WHEN qualifiers = 'A' THEN 1 ELSE 0 END AS validated
 FROM (SELECT DISTINCT qualifiers FROM reading_arrivals)"""
+
+
+def revision_report(spark: SparkSession, folder: str, offset: str = DEFAULT_OFFSET) -> DataFrame:
+    """Per local day, how many readings were revised after their first arrival, and how."""
+    return upsert.revision_report(read_table(spark, folder, "reading_arrivals"), offset)
+
+
+REVISION_REPORT_SQL = with_ctes(UPSERTED_CTE, body="""
+SELECT CAST(timezone('UTC', l.ts) - INTERVAL 6 HOUR AS DATE) AS day,
+       count(*) AS readings,
+       CAST(sum(c.n) AS BIGINT) AS arrivals,
+       count(*) FILTER (WHERE f.value IS DISTINCT FROM l.value
+                           OR f.qualifiers IS DISTINCT FROM l.qualifiers) AS revised,
+       count(*) FILTER (WHERE f.value IS DISTINCT FROM l.value) AS value_changed,
+       count(*) FILTER (WHERE f.qualifiers IS DISTINCT FROM 'A' AND l.qualifiers = 'A') AS promoted,
+       count(*) FILTER (WHERE f.qualifiers = 'A' AND l.qualifiers IS DISTINCT FROM 'A') AS demoted,
+       count(*) FILTER (WHERE c.n > 1 AND f.value IS NOT DISTINCT FROM l.value
+                           AND f.qualifiers IS NOT DISTINCT FROM l.qualifiers) AS unchanged_repeats
+FROM last_arrival l
+JOIN first_arrival f ON f.ts = l.ts AND f.seriesid = l.seriesid
+JOIN (SELECT ts, seriesid, count(*) AS n FROM arrivals GROUP BY ts, seriesid) c
+  ON c.ts = l.ts AND c.seriesid = l.seriesid
+GROUP BY 1""")

@@ -23,6 +23,8 @@ CASES = [
     (cube.sensor_descriptions, cube.SENSOR_DESCRIPTIONS_SQL),
     (cube.families_with_data, cube.FAMILIES_WITH_DATA_SQL),
     (cube.audit_sample, cube.AUDIT_SAMPLE_SQL),
+    (cube.day_completeness, cube.DAY_COMPLETENESS_SQL),
+    (readings.revision_report, readings.REVISION_REPORT_SQL),
 ]
 
 

@@ -72,3 +72,29 @@ def test_replaying_arrivals_changes_nothing(spark):
     once = upsert.upsert_observations(a)
     twice = upsert.upsert_observations(a.unionByName(a))
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+
+
+def test_revision_report_counts(spark):
+    day = dt.datetime(2031, 3, 2, 12)
+    rows = [
+        # (ingest_seq, ts, value, qualifiers)
+        (1, day, 1.0, "P"), (2, day, 1.5, "A"),                                  # value changed, promoted
+        (3, day + dt.timedelta(minutes=15), 2.0, "P"),
+        (4, day + dt.timedelta(minutes=15), 2.0, "P"),                           # exact replay
+        (5, day + dt.timedelta(minutes=30), 3.0, "A"),
+        (6, day + dt.timedelta(minutes=30), None, "A"),                          # revised to null
+        (7, day + dt.timedelta(minutes=45), 4.0, "A"),
+        (8, day + dt.timedelta(minutes=45), 4.0, "A e"),                         # demoted
+        (9, day + dt.timedelta(hours=1), 5.0, None),                             # one arrival
+        (10, None, 6.0, "A"),                                                    # no key: left out
+    ]
+    df = spark.createDataFrame(
+        [(s, t, f"HWS:00999999:00060:00011:00001", v, q) for s, t, v, q in rows],
+        "ingest_seq long, ts timestamp, seriesid string, value double, qualifiers string")
+    r = upsert.revision_report(df).collect()
+    assert len(r) == 1
+    got = r[0].asDict()
+    assert got["day"] == dt.date(2031, 3, 2)
+    assert (got["readings"], got["arrivals"]) == (5, 9)
+    assert (got["revised"], got["value_changed"], got["promoted"], got["demoted"],
+            got["unchanged_repeats"]) == (3, 2, 1, 1, 1)
