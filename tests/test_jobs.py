@@ -144,3 +144,14 @@ def test_fetch_with_retry_transport(spark):
     assert [len(per[i]) for i in (1, 2, 3)] == [1, 3, 5]
     assert per[2][-1].http_status == 200 and per[2][0].error is not None
     assert all(r.http_status != 200 for r in per[3])
+
+
+def test_published_rows_equal_the_partitioned_table(spark, tmp_path):
+    folder = data_dir(SMALL)
+    root = str(tmp_path / "pub")
+    returned = jobs.subset_publish(spark, folder, root)
+    table = publication.read_subsets(spark, f"{root}/subsets")
+    assert rows(returned) == rows(table.select(*returned.columns))
+    national = publication.read_level(spark, f"{root}/subsets", "national")
+    assert rows(national) == rows(table.where(F.col("level") == "national"))
+    assert publication.read_level(spark, f"{root}/subsets", "no_such_level").count() == 0
