@@ -105,10 +105,11 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         text_digest(text_col).alias("digest")).withColumn("hash", F.xxhash64("digest")), "digests")
     rows = rows.withColumn("again", repeated_hashes(rows.select("hash")))
     again = rows.where("again")
-    best = again.groupBy("digest").agg(
+    # Staged, so that the join may split the rows of a text with very many copies.
+    best = stage(again.groupBy("digest").agg(
         F.min_by("doc_id", F.struct(-F.col("chars"), F.col("doc_id").isNull(), "doc_id"))
         .alias("keep_id"),
-        F.count(F.lit(1)).alias("group_size"))
+        F.count(F.lit(1)).alias("group_size")), "copy-groups")
     digest = F.lower(F.hex("digest")).alias("text_sha256")
     return rows.where("not again").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
