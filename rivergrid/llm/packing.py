@@ -9,6 +9,7 @@ nothing more fits.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -26,6 +27,8 @@ ITEMS_PER_TASK = 50_000
 # Sequences with at most this many free places are final in any round.
 SLACK = 8
 CACHED_WORDS = 400_000
+# A last ASCII letter and the marks behind it, which are always separate tokens.
+ENDING = re.compile(rb"(?s)(.*[a-z])([!-&(-/:-@\[-`{-~]+)")
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -36,8 +39,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE,
     A document is its ids and one ``END_OF_TEXT``; a null text is empty.  Only
     longer documents have more than one piece.  Returns ``doc_id``, ``piece``,
     ``length`` and ``ids_crc32`` of the little-endian 32-bit ids.
-    ``tokenizer_file`` must split at white space and be readable by every
-    executor: words are tokenised once for each task and looked up from then on.
+    ``tokenizer_file`` must ignore case, split at white space and between letters and
+    marks, and be readable by every executor: words are tokenised once for each task and looked up from then on.
     """
     id_type = docs.schema[id_col].dataType
 
@@ -45,20 +48,21 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE,
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        known: dict[bytes, bytes] = {}
+        known: dict[bytes, bytes] = {b"": b""}
+        whole: dict[bytes, bytes] = {}
         for batch in batches:
             found = {"row": [], "piece": [], "length": [], "ids_crc32": []}
             for row, text in enumerate(batch.column(1)):
                 words = text.as_py().split()
-                new = list({w for w in words if w not in known})
-                if new:
-                    if len(known) > CACHED_WORDS:
-                        known.clear()
-                        new = list(set(words))
-                    coded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                    for word, code in zip(new, coded):
-                        known[word] = np.array(code.ids, "<u4").tobytes()
-                ids = b"".join([known[w] for w in words]) + END_OF_TEXT.to_bytes(4, "little")
+                if new := set(words).difference(whole):
+                    if len(whole) > CACHED_WORDS:
+                        known, whole, new = {b"": b""}, {}, set(words)
+                    parts = {w: _parts(w) for w in new}
+                    stems = list({p for pair in parts.values() for p in pair}.difference(known))
+                    coded = tokenizer.encode_batch_fast([p.decode() for p in stems], add_special_tokens=False)
+                    known.update((p, np.array(c.ids, "<u4").tobytes()) for p, c in zip(stems, coded))
+                    whole.update((w, known[stem] + known[end]) for w, (stem, end) in parts.items())
+                ids = b"".join([whole[w] for w in words]) + END_OF_TEXT.to_bytes(4, "little")
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at:at + 4 * length]
                     found["row"].append(row)
@@ -75,6 +79,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE,
         tokenise, f"doc_id {id_type.simpleString()}, piece int, length long, ids_crc32 long")
 
 
+def _parts(word: bytes) -> tuple[bytes, bytes]:
+    """A word in lower case, which the tokenizer ignores, and the marks at its end."""
+    if b"<|" in word:  # may be a special token
+        return word, b""
+    match = ENDING.fullmatch(lower := word.lower())
+    return match.groups() if match else (lower, b"")
+
+
 def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
     """Bins of item numbers: each item, largest first, goes where least room is left."""
     bins: list[list[int]] = []

@@ -25,8 +25,9 @@ LEVEL = 5
 # zstandard starts no match in the last bytes of its input, so windows get a common end.
 END = bytes(12)
 ORDINARY_BYTES = 8_192
-# Labelled documents to learn from: so many of each label, none of them longer.
-MAX_SAMPLE = 6_000
+FEATURES = 5
+# Labelled documents to learn from: so many at most, and none of them longer.
+MAX_SAMPLE = 12_000
 MAX_SAMPLE_BYTES = 50_000
 # Wording of toxic text: in so many toxic documents, and so many times as often as elsewhere.
 MIN_SHARE = 0.04
@@ -54,18 +55,19 @@ class ToxicityModel:
         self.ordinary = ordinary_dictionary(ordinary)
         features = self.features(toxic + ordinary)
         labels = np.arange(len(features)) < len(toxic)
-        self.weights = fit_logistic(features, labels) if toxic else np.array([-30.0, 0, 0, 0])
+        self.weights = fit_logistic(features, labels) if toxic else np.array([-30.0, *[0] * (FEATURES - 1)])
 
     def features(self, texts: list[bytes]) -> np.ndarray:
-        """For each text 1, the most bytes that a window saves, the next most, and the sum over clear ones."""
+        """For each text 1, the most bytes that a window saves, the next most, the sum over clear ones, the length."""
         plain, toxic = (_compressor(d) for d in (self.ordinary, self.wording + self.ordinary))
-        out = np.zeros((len(texts), 4))
+        out = np.zeros((len(texts), FEATURES))
         out[:, 0] = 1
         for row, text in zip(out, texts):
             saved = sorted(len(plain.compress(w + END)) - len(toxic.compress(w + END)) for w in windows(text))
             row[1] = max(0, saved[-1]) if saved else 0
             row[2] = max(0, saved[-2]) if len(saved) > 1 else 0
             row[3] = np.log1p(sum(s for s in saved if s > 2))
+            row[4] = np.log1p(len(saved))
         return out
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
@@ -111,7 +113,7 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-2)
 
 def train(docs: DataFrame, labels: DataFrame, may_learn: Column, id_col: str = "doc_id",
           text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Learn from at most ``MAX_SAMPLE`` documents of each label for which ``may_learn`` holds.
+    """Learn from at most ``MAX_SAMPLE`` labelled documents for which ``may_learn`` holds.
 
     ``may_learn`` and the columns are those of ``labels``, except for the text.
     Which documents are taken depends on their ids only.
@@ -120,12 +122,11 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column, id_col: str = "
     rows = (docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
             .where(F.length("text").between(1, MAX_SAMPLE_BYTES)))
 
-    def sample(label: int) -> list[bytes]:
-        few = known.where(F.col("label") == label).orderBy(F.xxhash64("known"), "known").limit(MAX_SAMPLE)
-        return [bytes(r["text"]) for r in
-                rows.join(F.broadcast(few), F.col("id") == F.col("known")).orderBy("id").select("text").collect()]
-
-    return ToxicityModel(sample(1), sample(0))
+    few = known.where("label is not null").orderBy(F.xxhash64("known"), "known").limit(MAX_SAMPLE)
+    sample = (rows.join(F.broadcast(few), F.col("id") == F.col("known")).orderBy("id")
+              .select("text", "label").collect())
+    return ToxicityModel([bytes(r["text"]) for r in sample if r["label"] == 1],
+                         [bytes(r["text"]) for r in sample if r["label"] != 1])
 
 
 def toxicity(text_col: str, model: ToxicityModel) -> Column:
