@@ -105,27 +105,23 @@ def active_site_filter(sites: DataFrame, assets: DataFrame, as_of: _dt.date,
             .join(recent, ["agency_cd", "site_no"], "left_semi"))
 
 
-def global_rank(df: DataFrame, key: str, rank_col: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, key: str, rank_col: str = "rank", prefix: int = 5) -> DataFrame:
     """``df`` with the 1-based position of each row in ascending ``key`` order.
 
-    ``key`` must be unique.  Rows are range-partitioned and sorted within
-    their partitions; each partition's offset comes from a table of one
-    count per partition, so no single task ever holds all rows (a global
-    ``row_number`` window would).
+    ``key`` is a unique text.  Rows are numbered among those with the same
+    first ``prefix`` characters, and the rows of smaller prefixes are added.
+    Both depend on the key alone, so a task that runs again gives the same
+    ranks, and no single task holds all rows (a global ``row_number`` window
+    would).
     """
-    from rivergrid.operators.cube import shuffle_partitions
-    ordered = (df.repartitionByRange(shuffle_partitions(df), F.col(key))
-               .sortWithinPartitions(key)
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_local", F.monotonically_increasing_id()
-                           - F.shiftleft(F.col("_part").cast("long"), 33)))
-    counts = ordered.groupBy("_part").agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    # One row per partition: a size bounded by the partition count.
-    return (ordered.join(F.broadcast(offsets), "_part")
-            .withColumn(rank_col, (F.col("_offset") + F.col("_local") + 1).cast("long"))
-            .drop("_part", "_local", "_offset"))
+    rows = df.withColumn("_prefix", F.substring(key, 1, prefix))
+    counts = rows.groupBy("_prefix").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_prefix", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_prefix").orderBy(key))
+    return (rows.withColumn("_place", place).join(offsets, "_prefix")
+            .withColumn(rank_col, (F.col("_offset") + F.col("_place")).cast("long"))
+            .drop("_prefix", "_place", "_offset"))
 
 
 def site_batches(sites: DataFrame, n: int) -> DataFrame:

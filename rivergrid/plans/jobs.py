@@ -55,15 +55,21 @@ def daily_table_write(spark: SparkSession, folder: str, root: str | None = None)
 
 
 def ingest_payload_rows(spark: SparkSession, payloads: DataFrame, root: str,
-                        offset: str = DEFAULT_OFFSET) -> list:
-    """Parse landed responses, quarantine bad ones, upsert readings; returns touched days."""
+                        offset: str = DEFAULT_OFFSET, batch: str = "all") -> list:
+    """Parse landed responses, quarantine bad ones, upsert readings; returns touched days.
+
+    Responses set apart go to ``root/quarantine`` and readings without a time
+    or series to ``root/rejects``, both under ``batch``.
+    """
     parsed = waterml.parse_payloads(payloads)
-    waterml.quarantine(parsed).write.mode("overwrite").parquet(f"{root}/quarantine")
+    obs_table.write_rejects(waterml.quarantine(parsed), f"{root}/quarantine", batch)
     obs = waterml.observations(parsed).dropDuplicates(["request_id", "attempt", "seriesid", "ts", "arrival"])
     versions = (obs.select("ts", "seriesid", "familyid", "paramcd", "value", "validated", "imported",
                            "updated", F.col("arrival").alias("first_key"), F.col("arrival").alias("last_key"))
                 .withColumn("day", local_day(F.col("ts"), offset)))
-    return obs_table.merge_into(spark, f"{root}/observations", versions, f"{root}/_staging")
+    keyed = F.col("ts").isNotNull() & F.col("seriesid").isNotNull()
+    obs_table.write_rejects(versions.where(~keyed), f"{root}/rejects", batch)
+    return obs_table.merge_into(spark, f"{root}/observations", versions.where(keyed), f"{root}/_staging")
 
 
 def ingest_payloads(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -77,15 +83,15 @@ def ingest_payloads(spark: SparkSession, folder: str, root: str | None = None) -
 # ------------------------------------------------------------- publication
 
 def publish_cube(spark: SparkSession, observations: DataFrame, meta: DataFrame, sensors: DataFrame,
-                 attrs: DataFrame, root: str, files: bool = True, levels=None,
-                 max_cells: int = publication.MAX_FILE_CELLS) -> dict:
+                 attrs: DataFrame, root: str, files: bool = True, levels=None) -> dict:
     """Build each day's cube from stored readings and publish every non-empty subset.
 
     Writes ``root/time_axis`` (by day), ``root/subset_rows`` (the sparse
     subset rows, staged once so later steps neither recompute the cube nor
     list the partitioned table), ``root/subsets`` (partitioned by level,
     day, member) and, with ``files``, one file per subset under
-    ``root/files`` plus ``root/manifest``.  Returns their paths.
+    ``root/files`` plus ``root/manifest``.  Days published to ``root`` before
+    stay, except for those published again.  Returns the paths.
     """
     cr = cube.cube_readings(observations.select("ts", "seriesid", "familyid", "paramcd", "value",
                                                 "validated"))
@@ -110,9 +116,9 @@ def publish_cube(spark: SparkSession, observations: DataFrame, meta: DataFrame,
     if files:
         variables = cube.cube_variables(cr)
         attr_json = publication.attributes_json(attributes.variable_attributes(variables, attrs))
-        manifest = publication.export_files(staged, meta, cube.axis_arrays(axis), attr_json, lengths,
-                                            f"{root}/files", max_cells)
-        manifest.write.mode("overwrite").parquet(f"{root}/manifest")
+        manifest = publication.export_files(staged, meta, cube.axis_arrays(axis), attr_json,
+                                            f"{root}/files")
+        publication.write_manifest(manifest, f"{root}/manifest")
         out["manifest"] = f"{root}/manifest"
     return out
 
@@ -142,16 +148,12 @@ def subset_publish(spark: SparkSession, folder: str, root: str | None = None) ->
     return publication.published_rows(publication.read_subset_rows(spark, out["subset_rows"]), lengths)
 
 
-def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(publication.MANIFEST_SCHEMA).parquet(path)
-
-
 def subset_file_export(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish every day's cube and export one file per subset; return the manifest."""
     root = _root(spark, root, "subset_file_export")
     meta, sensors, attrs = _dims(spark, folder)
     out = publish_cube(spark, _stored(spark, folder, root), meta, sensors, attrs, root)
-    return read_manifest(spark, out["manifest"])
+    return publication.read_manifest(spark, out["manifest"])
 
 
 def cube_read_back(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -190,7 +192,7 @@ def publish_range(spark: SparkSession, folder: str, first: _dt.date | None = Non
     if last is not None:
         stored = stored.where(F.col("day") <= F.lit(last))
     out = publish_cube(spark, stored, meta, sensors, attrs, root)
-    return read_manifest(spark, out["manifest"])
+    return publication.read_manifest(spark, out["manifest"])
 
 
 def publish_day(spark: SparkSession, folder: str, day: _dt.date = _dt.date(2031, 3, 30),
@@ -199,11 +201,11 @@ def publish_day(spark: SparkSession, folder: str, day: _dt.date = _dt.date(2031,
     root = _root(spark, root, "publish_day")
     payloads = read_table(spark, folder, "waterml_payloads").where(
         (F.col("start_date") <= F.lit(day)) & (F.col("end_date") >= F.lit(day)))
-    ingest_payload_rows(spark, payloads, root)
+    ingest_payload_rows(spark, payloads, root, batch=day.isoformat())
     stored = obs_table.read_observations(spark, f"{root}/observations").where(F.col("day") == F.lit(day))
     meta, sensors, attrs = _dims(spark, folder)
     out = publish_cube(spark, stored, meta, sensors, attrs, root)
-    return read_manifest(spark, out["manifest"])
+    return publication.read_manifest(spark, out["manifest"]).where(F.col("day") == F.lit(day))
 
 
 def trial_run(spark: SparkSession, folder: str, day: _dt.date = _dt.date(2031, 3, 15),

@@ -41,7 +41,7 @@ def request_plan(batches: DataFrame, first: _dt.date, last: _dt.date, base_url:
     d = F.date_format("day", "yyyy-MM-dd")
     url = F.concat(F.lit(base_url), F.lit("?format=waterml,1.1&sites="), F.col("sites"),
                    F.lit(f"&parameterCd={','.join(params)}&startDT="), d, F.lit(f"T00:00{offset}"),
-                   F.lit("&endDT="), d, F.lit(f"T23:59{offset}"))
+                   F.lit("&endDT="), d, F.lit(f"T23:59:59{offset}"))
     return rows.select("batch", "day", "site_count", "sites", url.alias("url"))
 
 
@@ -68,8 +68,8 @@ def fetch_with_retry(requests: DataFrame, transport: Transport, max_attempts: in
 
     def run(batches):
         for pdf in batches:
-            out = []
             for rid, url in zip(pdf["request_id"], pdf["url"]):
+                out = []
                 for attempt in range(1, max_attempts + 1):
                     stamp = pd.Timestamp.now(tz="UTC")
                     try:
@@ -82,9 +82,10 @@ def fetch_with_retry(requests: DataFrame, transport: Transport, max_attempts: in
                         break
                     if attempt < max_attempts:
                         time.sleep(pause_s)
-            yield pd.DataFrame(out, columns=["request_id", "attempt", "url", "fetched_at",
-                                             "http_status", "body", "error"]).astype(
-                {"http_status": "Int32"})
+                # One request at a time, so a task never holds the bodies of many.
+                yield pd.DataFrame(out, columns=["request_id", "attempt", "url", "fetched_at",
+                                                 "http_status", "body", "error"]).astype(
+                    {"http_status": "Int32"})
     src = requests.select("request_id", "url")
     if parallelism:
         src = src.repartition(parallelism)

@@ -69,7 +69,7 @@ def test_cube_read_back_law(spark, tmp_path):
     assert rows(back, cols) == rows(padded, cols)
 
 
-def test_export_files_and_refusal(spark, tmp_path):
+def test_exported_national_file(spark, tmp_path):
     folder = data_dir(SMALL)
     manifest = jobs.subset_file_export(spark, folder, str(tmp_path / "export")).collect()
     assert manifest
@@ -80,20 +80,17 @@ def test_export_files_and_refusal(spark, tmp_path):
     assert z["familyid"].shape == (m.layers,)
     value_vars = [k for k in z if k.endswith("_value")]
     assert value_vars and all(z[k].shape == (m.layers, m.times) for k in value_vars)
-    with pytest.raises(Exception, match="too large"):
-        meta, sensors, attrs = jobs._dims(spark, folder)
-        stored = observation_table.read_observations(spark, f"{tmp_path}/export/observations")
-        jobs.publish_cube(spark, stored, meta, sensors, attrs, str(tmp_path / "refuse"), max_cells=10)
 
 
-def test_exported_files_hold_the_published_arrays(spark, tmp_path):
+def test_exported_files_hold_the_published_arrays(spark, tmp_path, monkeypatch):
     import math
+    monkeypatch.setattr(publication, "CELLS_AT_ONCE", 1_000)  # matrices are written in several steps
     folder = data_dir(SMALL)
     root = str(tmp_path / "files")
     meta, sensors, attrs = jobs._dims(spark, folder)
     stored = jobs._stored(spark, folder, root)
     out = jobs.publish_cube(spark, stored, meta, sensors, attrs, root)
-    manifest = jobs.read_manifest(spark, out["manifest"]).collect()
+    manifest = publication.read_manifest(spark, out["manifest"]).collect()
     table = publication.read_subsets(spark, out["subsets"])
     assert len(manifest) == table.select("level", "member", "day").distinct().count()
     picked = [m for m in manifest if m.level in ("national", "huc_l2")][:3]
@@ -112,6 +109,7 @@ def test_exported_files_hold_the_published_arrays(spark, tmp_path):
                 assert (math.isnan(gv) and wv is None) or gv == wv
                 assert (gf == -1 and wf is None) or gf == wf
             assert z[f"v{r.paramcd}_description"][i] == (r.description or "")
+            assert z[f"v{r.paramcd}_described"][i] == (r.description is not None)
 
 
 def test_build_dimensions(spark, tmp_path):
@@ -155,3 +153,44 @@ def test_published_rows_equal_the_partitioned_table(spark, tmp_path):
     national = publication.read_level(spark, f"{root}/subsets", "national")
     assert rows(national) == rows(table.where(F.col("level") == "national"))
     assert publication.read_level(spark, f"{root}/subsets", "no_such_level").count() == 0
+
+
+def test_days_published_in_turn_equal_days_published_together(spark, tmp_path):
+    folder = data_dir(SMALL)
+    turn, both = str(tmp_path / "turn"), str(tmp_path / "both")
+    days = [dt.date(2031, 3, 10), dt.date(2031, 3, 11)]
+    for day in [*days, days[0]]:
+        jobs.publish_range(spark, folder, day, day, turn)
+    jobs.publish_range(spark, folder, *days, both)
+    for name in ("subsets", "time_axis"):
+        assert rows(spark.read.parquet(f"{turn}/{name}")) == rows(spark.read.parquet(f"{both}/{name}"))
+    listed = ["level", "member", "day", "layers", "times"]
+    assert (rows(publication.read_manifest(spark, f"{turn}/manifest"), listed)
+            == rows(publication.read_manifest(spark, f"{both}/manifest"), listed))
+
+
+def test_a_day_without_responses_publishes_nothing(spark, tmp_path):
+    assert jobs.publish_day(spark, data_dir(SMALL), dt.date(2031, 1, 1), str(tmp_path / "none")).count() == 0
+
+
+def test_ranks_do_not_depend_on_reused_exchanges(spark):
+    from rivergrid.operators.dimensions import global_rank
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        keys = spark.range(100_000).select(F.lpad((F.col("id") * 7).cast("string"), 8, "0").alias("k"))
+        wrong = global_rank(keys, "k").where(F.col("rank") != F.col("k").cast("long") / 7 + 1)
+        assert wrong.count() == 0
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_requests_reach_the_last_second_of_the_day(spark):
+    batches = spark.createDataFrame([("01", 1), ("02", 1)], "site_no string, batch int")
+    plan = fetch.request_plan(batches, dt.date(2031, 3, 1), dt.date(2031, 3, 2), "http://service").collect()
+    assert len(plan) == 2
+    assert "startDT=2031-03-01T00:00-06:00&endDT=2031-03-01T23:59:59-06:00" in min(r["url"] for r in plan)
+
+
+def test_files_go_to_no_folder_named_like_a_scheme():
+    with pytest.raises(ValueError, match="mounted"):
+        observation_table.local_folder("s3a://bucket/files")
