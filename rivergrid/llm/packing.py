@@ -26,7 +26,7 @@ END_OF_TEXT = 0
 ITEMS_PER_TASK = 50_000
 # Sequences with at most this many free places are final in any round.
 SLACK = 8
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 # A last ASCII letter and the marks behind it, which are always separate tokens.
 ENDING = re.compile(rb"(?s)(.*[a-z])([!-&(-/:-@\[-`{-~]+)")
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -45,6 +45,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE,
     id_type = docs.schema[id_col].dataType
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark already runs a task on each core; more threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -56,7 +58,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE,
                 words = text.as_py().split()
                 if new := set(words).difference(whole):
                     if len(whole) > CACHED_WORDS:
-                        known, whole, new = {b"": b""}, {}, set(words)
+                        whole, new = {}, set(words)
+                    if len(known) > CACHED_WORDS:
+                        known = {b"": b""}
                     parts = {w: _parts(w) for w in new}
                     stems = list({p for pair in parts.values() for p in pair}.difference(known))
                     coded = tokenizer.encode_batch_fast([p.decode() for p in stems], add_special_tokens=False)
