@@ -9,26 +9,31 @@ nothing more fits.
 from __future__ import annotations
 
 import os
-import re
+import string
 import zlib
+from array import array
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivergrid.llm.common import stage, utf8
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 SEQUENCE = 2_048
 END_OF_TEXT = 0
 ITEMS_PER_TASK = 50_000
 # Sequences with at most this many free places are final in any round.
 SLACK = 8
-CACHED_WORDS = 300_000
-# A last ASCII letter and the marks behind it, which are always separate tokens.
-ENDING = re.compile(rb"(?s)(.*[a-z])([!-&(-/:-@\[-`{-~]+)")
+CACHED_WORDS = 1_000_000
+ROWS_AT_ONCE = 1_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -39,56 +44,73 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE,
     A document is its ids and one ``END_OF_TEXT``; a null text is empty.  Only
     longer documents have more than one piece.  Returns ``doc_id``, ``piece``,
     ``length`` and ``ids_crc32`` of the little-endian 32-bit ids.
-    ``tokenizer_file`` must ignore case, split at white space and between letters and
-    marks, and be readable by every executor: words are tokenised once for each task and looked up from then on.
+    ``tokenizer_file`` is read here and must ignore case, split at white space and
+    keep ASCII letters together.
     """
+    from tokenizers import Tokenizer
+
     id_type = docs.schema[id_col].dataType
+    # A Python worker keeps a broadcast value, and so the words it has seen, from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_file), {}))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on each core; more threads would only wait for each other.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        known: dict[bytes, bytes] = {b"": b""}
-        whole: dict[bytes, bytes] = {}
         for batch in batches:
             found = {"row": [], "piece": [], "length": [], "ids_crc32": []}
-            for row, text in enumerate(batch.column(1)):
-                words = text.as_py().split()
-                if new := set(words).difference(whole):
-                    if len(whole) > CACHED_WORDS:
-                        whole, new = {}, set(words)
-                    if len(known) > CACHED_WORDS:
-                        known = {b"": b""}
-                    parts = {w: _parts(w) for w in new}
-                    stems = list({p for pair in parts.values() for p in pair}.difference(known))
-                    coded = tokenizer.encode_batch_fast([p.decode() for p in stems], add_special_tokens=False)
-                    known.update((p, np.array(c.ids, "<u4").tobytes()) for p, c in zip(stems, coded))
-                    whole.update((w, known[stem] + known[end]) for w, (stem, end) in parts.items())
-                ids = b"".join([whole[w] for w in words]) + END_OF_TEXT.to_bytes(4, "little")
-                for piece, at in enumerate(range(0, len(ids), 4 * length)):
-                    part = ids[at:at + 4 * length]
-                    found["row"].append(row)
-                    found["piece"].append(piece)
-                    found["length"].append(len(part) // 4)
-                    found["ids_crc32"].append(zlib.crc32(part))
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                for row, ids in enumerate(token_ids(batch.column(1).slice(first, ROWS_AT_ONCE), *shared.value), first):
+                    ids += END_OF_TEXT.to_bytes(4, "little")
+                    for piece, at in enumerate(range(0, len(ids), 4 * length)):
+                        part = ids[at:at + 4 * length]
+                        found["row"].append(row)
+                        found["piece"].append(piece)
+                        found["length"].append(len(part) // 4)
+                        found["ids_crc32"].append(zlib.crc32(part))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(found["row"], pa.int64())),
                  pa.array(found["piece"], pa.int32()), pa.array(found["length"], pa.int64()),
                  pa.array(found["ids_crc32"], pa.int64())],
                 names=["doc_id", "piece", "length", "ids_crc32"])
 
-    return docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text")).mapInArrow(
+    return docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).cast("string").alias("text")).mapInArrow(
         tokenise, f"doc_id {id_type.simpleString()}, piece int, length long, ids_crc32 long")
 
 
-def _parts(word: bytes) -> tuple[bytes, bytes]:
-    """A word in lower case, which the tokenizer ignores, and the marks at its end."""
-    if b"<|" in word:  # may be a special token
-        return word, b""
-    match = ENDING.fullmatch(lower := word.lower())
-    return match.groups() if match else (lower, b"")
+def token_ids(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) -> Iterator[bytes]:
+    """The ids of each text, as little-endian 32-bit numbers.
+
+    Each distinct word is looked up once.  ``known`` gets new words until it is full.
+    """
+    words = pc.ascii_split_whitespace(texts)
+    places = words.flatten().dictionary_encode()
+    distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+    codes = list(map(known.get, distinct))
+    new = [i for i, code in enumerate(codes) if code is None]
+    # Letters and the marks behind them are separate units.  The model takes letters directly.
+    model, others, marks = tokenizer.model, [], {"": b""}
+    for i in new:
+        word = distinct[i]
+        letters = word.rstrip(string.punctuation)
+        if letters.isascii() and letters.isalpha():
+            end = word[len(letters):]
+            if end not in marks:
+                marks[end] = _packed_ids(tokenizer.encode(end, add_special_tokens=False).ids)
+            codes[i] = _packed_ids([token.id for token in model.tokenize(letters.lower())]) + marks[end]
+        else:
+            others.append(i)
+    for i, coded in zip(others, tokenizer.encode_batch_fast([distinct[i] for i in others], add_special_tokens=False)):
+        codes[i] = _packed_ids(coded.ids)
+    if len(known) < CACHED_WORDS:
+        known.update((distinct[i], codes[i]) for i in new)
+    at = places.indices.to_numpy().tolist()
+    ends = words.offsets.to_numpy() - words.offsets[0].as_py()
+    for low, high in zip(ends, ends[1:]):
+        yield b"".join(map(codes.__getitem__, at[low:high]))
+
+
+def _packed_ids(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
