@@ -105,21 +105,23 @@ def active_site_filter(sites: DataFrame, assets: DataFrame, as_of: _dt.date,
             .join(recent, ["agency_cd", "site_no"], "left_semi"))
 
 
-def global_rank(df: DataFrame, key: str, rank_col: str = "rank", prefix: int = 5) -> DataFrame:
+def global_rank(df: DataFrame, key: str, rank_col: str = "rank", prefix: int = 5,
+                within: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with the 1-based position of each row in ascending ``key`` order.
 
-    ``key`` is a unique text.  Rows are numbered among those with the same
+    ``key`` is a unique text, or unique for each value of the columns
+    ``within``, which are then ranked by themselves.  Rows are numbered among those with the same
     first ``prefix`` characters, and the rows of smaller prefixes are added.
     Both depend on the key alone, so a task that runs again gives the same
     ranks, and no single task holds all rows (a global ``row_number`` window
     would).
     """
     rows = df.withColumn("_prefix", F.substring(key, 1, prefix))
-    counts = rows.groupBy("_prefix").agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_prefix", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    place = F.row_number().over(Window.partitionBy("_prefix").orderBy(key))
-    return (rows.withColumn("_place", place).join(offsets, "_prefix")
+    counts = rows.groupBy(*within, "_prefix").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(*within).orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*within, "_prefix", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy(*within, "_prefix").orderBy(key))
+    return (rows.withColumn("_place", place).join(offsets, [*within, "_prefix"])
             .withColumn(rank_col, (F.col("_offset") + F.col("_place")).cast("long"))
             .drop("_prefix", "_place", "_offset"))
 

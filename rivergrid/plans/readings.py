@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivergrid.functions.quality import mask_sentinel, validated_flag
+from rivergrid.functions.quality import is_real, mask_sentinel, validated_flag
 from rivergrid.functions.times import day_start, local_day, wall_clock
 from rivergrid.operators import upsert
 from rivergrid.plans.sql_common import UPSERTED_CTE, with_ctes
@@ -113,3 +113,19 @@ JOIN first_arrival f ON f.ts = l.ts AND f.seriesid = l.seriesid
 JOIN (SELECT ts, seriesid, count(*) AS n FROM arrivals GROUP BY ts, seriesid) c
   ON c.ts = l.ts AND c.seriesid = l.seriesid
 GROUP BY 1""")
+
+
+def daily_statistics(spark: SparkSession, folder: str, offset: str = DEFAULT_OFFSET) -> DataFrame:
+    """Per local day and sensor: readings, their lowest, highest and mean value, and if all are approved."""
+    real = upserted(spark, folder).where(is_real(F.col("value")) & ~F.isnan("value"))
+    return real.groupBy(local_day(F.col("ts"), offset).alias("day"), "familyid", "paramcd").agg(
+        F.count(F.lit(1)).alias("readings"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"), F.bool_and(F.col("validated") == 1).alias("approved"))
+
+
+DAILY_STATISTICS_SQL = with_ctes(UPSERTED_CTE, body="""
+SELECT CAST(timezone('UTC', ts) - INTERVAL 6 HOUR AS DATE) AS day, familyid, paramcd, count(*) AS readings,
+       min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value,
+       bool_and(validated = 1) AS approved
+FROM upserted WHERE value IS NOT NULL AND NOT isnan(value) AND value <> -999999
+GROUP BY 1, 2, 3""")

@@ -31,13 +31,18 @@ def request_plan(batches: DataFrame, first: _dt.date, last: _dt.date, base_url:
 
     ``batches`` holds ``(site_no, batch)``.  A batch has at most its fixed
     size of sites, so collecting its site list is bounded; days are a
-    generated sequence, exploded per batch without any join.
+    generated sequence, exploded without any join.
     """
-    per_batch = batches.groupBy("batch").agg(F.array_sort(F.collect_list("site_no")).alias("s"))
     days = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))
-    rows = per_batch.select("batch", F.explode(days).alias("day"),
-                            F.size("s").cast("int").alias("site_count"),
-                            F.array_join("s", ",").alias("sites"))
+    return batch_requests(batches.select("site_no", "batch", F.explode(days).alias("day")), base_url, params, offset)
+
+
+def batch_requests(batches: DataFrame, base_url: str, params=DEFAULT_PARAMS,
+                   offset: str = DEFAULT_OFFSET) -> DataFrame:
+    """One request for the sites of each ``day`` and ``batch``, with its URL."""
+    rows = (batches.groupBy("batch", "day").agg(F.array_sort(F.collect_list("site_no")).alias("s"))
+            .select("batch", "day", F.size("s").cast("int").alias("site_count"),
+                    F.array_join("s", ",").alias("sites")))
     d = F.date_format("day", "yyyy-MM-dd")
     url = F.concat(F.lit(base_url), F.lit("?format=waterml,1.1&sites="), F.col("sites"),
                    F.lit(f"&parameterCd={','.join(params)}&startDT="), d, F.lit(f"T00:00{offset}"),

@@ -68,7 +68,7 @@ def parse_payloads(payloads: DataFrame, tasks: int | None = None) -> DataFrame:
     doc = F.when(ok_status & ~blank, F.from_xml(F.col("body"), DOCUMENT, XML_OPTIONS))
     # The one-element explode is an optimizer barrier: filters and field
     # accesses read the parsed column instead of re-parsing the body.
-    parsed = payloads.select("request_id", "attempt", "url", "fetched_at", "http_status",
+    parsed = payloads.select(*[c for c in payloads.columns if c != "body"],
                              blank.alias("_blank"), F.explode(F.array(doc)).alias("doc"))
     reason = (F.when(F.col("http_status").isNull(), "no_response")
               .when(~ok_status, "http_error")
