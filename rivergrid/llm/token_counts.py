@@ -13,7 +13,9 @@ import os
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ from rivergrid.llm.common import utf8
 
 WORD_START = "▁"
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+ROWS_AT_ONCE = 1_000
 VOCABULARY_FILE = "piece_bpe_32k.model"
 
 
@@ -85,25 +88,37 @@ def token_counts(docs: DataFrame, vocabulary: list[tuple[str, float]] | None = N
     text has 0 tokens.
     """
     vocabulary = vocabulary or read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    pieces = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    # A Python worker keeps a broadcast value, and so the words it has seen, from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, {"": 0}))
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(pieces.value)
-        known: dict[bytes, int] = {}
+        pieces, known = shared.value
+        counter = PieceCounter(pieces)
         for batch in batches:
-            totals = []
-            for text in batch.column(1):
-                total = 0
-                for word in text.as_py().split():
-                    if (count := known.get(word)) is None:
-                        if len(known) > CACHED_WORDS:
-                            known.clear()
-                        known[word] = count = counter(word.decode())
-                    total += count
-                totals.append(total)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(totals, pa.int64())],
-                                             names=["doc_id", "n_tokens"])
-
-    return docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text")).mapInArrow(
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(first, ROWS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(text_tokens(part.column(1), counter, known))],
+                                                 names=["doc_id", "n_tokens"])
+
+    return docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).cast("string").alias("text")).mapInArrow(
         counted, f"doc_id {id_type}, n_tokens long")
+
+
+def text_tokens(texts: pa.Array, counter: PieceCounter, known: dict[str, int]) -> np.ndarray:
+    """Token count of each text.
+
+    Each distinct word is looked up once.  ``known`` gets new words until it is full.
+    """
+    words = pc.ascii_split_whitespace(texts)
+    places = words.flatten().dictionary_encode()
+    distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+    counts = list(map(known.get, distinct))
+    new = [i for i, count in enumerate(counts) if count is None]
+    for i in new:
+        counts[i] = counter(distinct[i])
+    if len(known) < CACHED_WORDS:
+        known.update((distinct[i], counts[i]) for i in new)
+    before = np.append(0, np.cumsum(np.array(counts, np.int64)[places.indices.to_numpy()]))
+    ends = words.offsets.to_numpy() - words.offsets[0].as_py()
+    return before[ends[1:]] - before[ends[:-1]]
