@@ -41,7 +41,7 @@ def harvest_backfill(spark: SparkSession, folder: str, first: _dt.date = _dt.dat
     """Requests for the sites of each day that no usable response covers yet."""
     left = harvest.uncovered_batches(read_table(spark, folder, "active_sites"), parsed_payloads(spark, folder),
                                      first, last, n)
-    return fetch.batch_requests(left, base_url)
+    return fetch.batch_requests(left, base_url).select("day", "batch", "site_count", "sites", "url")
 
 
 def silent_sensors(spark: SparkSession, folder: str) -> DataFrame:
