@@ -5,14 +5,18 @@ words.  A window is repeated if a document with a smaller id has it too.
 
 No single task sees all text.  Each window is assigned to its anchor: the first
 gram (a short run of units) with the smallest hash, which equal windows have in
-common.  Consecutive windows with the same anchor form a segment.
-
-1. Hashes that two documents have are found from the hashes alone.
-2. Segments with such a hash are cut out of their documents.  Equal segments
+common.  Consecutive windows with the same anchor form a segment, and some
+neighbouring segments form a block; hashes decide where it ends, so that copies
+of a passage have the same blocks.
+
+1. Blocks that an earlier document has are found by their digests.  Only the
+   first copy of each goes on, so groups of copies cost little more than one.
+2. Anchors that two documents have are found from the hashes alone.
+3. Segments with such an anchor are cut out of their documents.  Equal segments
    are merged, and keep the smallest id.
-3. Segments with the same hash meet in one task, where a matcher finds the
+4. Segments with the same anchor meet in one task, where a matcher finds the
    first document of each of their windows.
-4. The answers return to the documents.
+5. The answers return to the documents.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +41,8 @@ BUFFER = 1 << 21
 # Text that the tasks of each step receive.
 KEYS_PER_BUCKET = 2_000_000
 BYTES_PER_TASK = 8_000_000
-BLOCK = 1 << 20
+MATCH_BYTES = 1 << 20
+SEGMENTS_PER_BLOCK = 8
 PLACE = np.uint64((1 << 22) - 1)  # more than the units of a buffer
 
 
@@ -48,9 +54,9 @@ class Units:
     gram: int
     words: bool
 
-    def normal(self, text: bytes) -> bytes:
-        """The text in which equal units are equal bytes."""
-        return b" ".join(text.split()) if self.words else text
+    def count(self, segment: bytes) -> int:
+        """Number of its windows."""
+        return (segment.count(b" ") + 1 if self.words else len(segment)) - self.window + 1
 
     def slices(self, text: bytes) -> Iterator[tuple[int, bytes]]:
         """The text in overlapping parts that together have all of its windows."""
@@ -67,6 +73,7 @@ class Segments:
 
     row: np.ndarray  # of the document in its batch
     first: np.ndarray  # unit at which the first window starts
+    windows: np.ndarray  # how many there are
     key: np.ndarray  # hash of the anchor
     anchor: np.ndarray  # byte of the segment at which it starts
     start: np.ndarray  # bytes of the buffer
@@ -127,19 +134,47 @@ def _segments(units: Units, parts: list[tuple[int, int, bytes]]) -> Segments:
     low, high = whole[at], whole[np.append(at[1:], len(whole)) - 1]
     anchor, part = anchor[at], part[at]
     rows, bases = np.array([p[0] for p in parts]), np.array([p[1] for p in parts])
-    return Segments(rows[part], low - first_unit[part] + bases[part], grams[anchor].view(np.int64),
-                    start[anchor] - start[low], start[low], end[high + units.window - 1], buffer)
+    return Segments(rows[part], low - first_unit[part] + bases[part], high - low + 1,
+                    grams[anchor].view(np.int64), start[anchor] - start[low], start[low], end[high + units.window - 1], buffer)
+
+
+def _repeated_blocks(docs: DataFrame, units: Units) -> DataFrame:
+    """``doc``, ``first``, ``windows`` and ``least``: blocks that the earlier document ``least`` has."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for s in segments(units, batch.column(1).to_pylist()):
+                ends_before = np.append(True, s.key[:-1] % SEGMENTS_PER_BLOCK == 0)
+                at = np.flatnonzero(ends_before | (s.first % SLICE == 0))
+                end = s.end[np.append(at[1:], len(s.key)) - 1]
+                yield pa.RecordBatch.from_pydict({
+                    "digest": pa.array([xxhash.xxh3_128_digest(s.buffer[a:b]) for a, b in zip(s.start[at], end)],
+                                       pa.binary()),
+                    "doc": ids[s.row[at]], "first": s.first[at], "windows": np.add.reduceat(s.windows, at)})
+
+    blocks = stage(docs.select("doc", "text").mapInArrow(find, "digest binary, doc long, first long, windows long"),
+                   "blocks")
+    several = (blocks.groupBy("digest").agg(F.min("doc").alias("least"), F.max("doc").alias("last"))
+               .where("least < last").select("digest", "least"))
+    return stage(blocks.join(several, "digest").where("least < doc").select("doc", "first", "windows", "least"),
+                 "repeated-blocks")
+
+
+def _short(keys: np.ndarray) -> np.ndarray:
+    """Half of each hash's bits; that some hashes get equal only costs time."""
+    return ((keys.view(np.uint64) * SPREAD) >> np.uint64(32)).astype(np.uint32)
 
 
 def _shared_keys(docs: DataFrame, units: Units) -> DataFrame:
-    """``doc`` and ``keys``: the hashes that it shares with other documents, in several rows."""
+    """``doc`` and ``keys``: the hashes that it shares with other documents, shortened and in several rows."""
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = size // (KEYS_PER_BUCKET * (6 if units.words else 12)) + 1
 
     def rows(bucket: int, docs_: np.ndarray, keys: np.ndarray, known: bool) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({
             "bucket": pa.array([bucket], pa.int64()), "docs": [docs_.tobytes()],
-            "keys": [keys.tobytes()], "known": [known]})
+            "keys": [_short(keys).tobytes()], "known": [known]})
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,7 +198,8 @@ def _shared_keys(docs: DataFrame, units: Units) -> DataFrame:
                         yield rows(b, doc[order[lo:hi]], key[order[lo:hi]], False)
 
     def compare(table: pa.Table) -> pa.Table:
-        docs_, keys = ([np.frombuffer(x.as_py(), np.int64) for x in table[c]] for c in ("docs", "keys"))
+        docs_, keys = ([np.frombuffer(x.as_py(), kind) for x in table[c]]
+                       for c, kind in (("docs", np.int64), ("keys", np.uint32)))
         known = np.repeat(table["known"].to_numpy(), [len(k) for k in keys])
         doc, key = np.concatenate(docs_), np.concatenate(keys)
         order = np.argsort(key[~known], kind="stable")
@@ -206,26 +242,34 @@ def repeated_windows(docs: DataFrame, units: Units, match: Matcher) -> DataFrame
     pairs: the offset of a window in its segment, and the first document of the
     windows from there on.
     """
+    blocks = _repeated_blocks(docs, units)
+    known = blocks.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("first", "windows"))).alias("known"))
     shared = _shared_keys(docs, units).groupBy("doc").agg(F.collect_list("keys").alias("keys"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdDecompressor()
         for batch in batches:
             for i in range(batch.num_rows):
-                keys = np.frombuffer(b"".join(batch.column(2)[i].as_py()), np.int64)
+                keys = np.frombuffer(b"".join(batch.column(2)[i].as_py()), np.uint32)
+                known = batch.column(3)[i].values
+                low, count = (known.field(c).to_numpy() for c in (0, 1)) if known else (np.zeros(1, int),) * 2
                 for s in segments(units, [press.decompress(batch.column(1)[i].as_py())]):
-                    at = np.flatnonzero(np.isin(s.key, keys))
+                    near = np.maximum(np.searchsorted(low, s.first, "right") - 1, 0)
+                    new = (s.first < low[near]) | (s.first >= low[near] + count[near])
+                    at = np.flatnonzero(new & np.isin(_short(s.key), keys))
                     yield pa.RecordBatch.from_pydict({
                         "doc": pa.array([batch.column(0)[i].as_py()] * len(at), pa.int64()),
                         "first": pa.array(s.first[at], pa.int64()), "key": pa.array(s.key[at]),
                         "anchor": pa.array(s.anchor[at], pa.int64()),
                         "segment": pa.array([s.buffer[a:b] for a, b in zip(s.start[at], s.end[at])], pa.binary())})
 
-    cuts = stage(_packed(docs).join(shared, "doc").select("doc", "packed", "keys")
+    cuts = stage(_packed(docs).join(shared.join(known, "doc", "left"), "doc")
+                 .select("doc", "packed", "keys", "known")
                  .mapInArrow(cut, "doc long, first long, key long, anchor long, segment binary")
                  .withColumn("id", F.xxhash64("segment")), "segments")
-    distinct = stage(cuts.groupBy("key", "id").agg(F.min("doc").alias("doc"), F.first("anchor").alias("anchor"),
-                                                  F.first("segment").alias("segment")), "distinct-segments")
+    distinct = stage(cuts.groupBy("key", "id").agg(
+        F.min("doc").alias("doc"), F.max("doc").alias("last"), F.first("anchor").alias("anchor"),
+        F.first("segment").alias("segment")), "distinct-segments")
     size = distinct.agg(F.sum(F.length("segment"))).first()[0] or 0
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,18 +278,20 @@ def repeated_windows(docs: DataFrame, units: Units, match: Matcher) -> DataFrame
             key = batch.column(0).to_numpy()
             for lo, hi in _groups(key):
                 part = batch.slice(lo, hi - lo)
-                if total > BLOCK and held[-1].column(0)[-1].as_py() != key[lo]:
+                if total > MATCH_BYTES and held[-1].column(0)[-1].as_py() != key[lo]:
                     yield _answers(held, units, match)
                     held, total = [], 0
                 held.append(part)
-                total += part.column(4).nbytes
+                total += part.column(5).nbytes
         if held:
             yield _answers(held, units, match)
 
-    answers = stage(distinct.select("key", "id", "doc", "anchor", "segment").repartition(size // BYTES_PER_TASK + 1, "key")
+    answers = stage(distinct.select("key", "id", "doc", "last", "anchor", "segment").repartition(size // BYTES_PER_TASK + 1, "key")
                     .sortWithinPartitions("key").mapInArrow(answer, "key long, id long, least long, windows long, runs array<long>"),
                     "answers")
-    return (cuts.select("doc", "first", "key", "id").join(answers, ["key", "id"]).where("least < doc")
+    found = cuts.select("doc", "first", "key", "id").join(answers, ["key", "id"]).where("least < doc")
+    return (found.select("doc", "first", "windows", "runs")
+            .unionByName(blocks.select("doc", "first", "windows", F.array(F.lit(0).cast("long"), "least").alias("runs")))
             .groupBy("doc").agg(F.collect_list(F.struct("first", "windows", "runs")).alias("found")))
 
 
@@ -257,18 +303,26 @@ def _groups(key: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def _answers(held: list[pa.RecordBatch], units: Units, match: Matcher) -> pa.RecordBatch:
-    table = pa.Table.from_batches(held).sort_by("doc")
+    table = pa.Table.from_batches(held)
+    key = table["key"].to_numpy()
+    same = key[1:] == key[:-1]
+    several = np.append(same, False) | np.append(False, same)
+    # Alone with its anchor, a segment has no windows in common with others: only its copies need an answer.
+    alone = table.filter(pa.array(~several & (table["last"].to_numpy() > table["doc"].to_numpy())))
+    table = table.filter(pa.array(several)).sort_by("doc")
+    firsts = [np.full(units.count(s), d) for s, d in zip(alone["segment"].to_pylist(), alone["doc"].to_pylist())]
+    if table.num_rows:
+        firsts += match(table["segment"].to_pylist(), table["anchor"].to_numpy(), table["doc"].to_numpy(), units.window)
     runs, least, windows = [], [], []
-    for first in match(table["segment"].to_pylist(), table["anchor"].to_numpy(),
-                       table["doc"].to_numpy(), units.window):
+    for first in firsts:
         at = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
         runs.append(np.stack([at, first[at]], axis=1).ravel())
         least.append(first.min())
         windows.append(len(first))
-    return pa.RecordBatch.from_arrays(
-        [table["key"].combine_chunks(), table["id"].combine_chunks(), pa.array(least, pa.int64()),
-         pa.array(windows, pa.int64()), pa.array(runs, pa.list_(pa.int64()))],
-        names=["key", "id", "least", "windows", "runs"])
+    names = pa.concat_tables([alone, table]).select(["key", "id"]).combine_chunks().to_pydict()
+    return pa.RecordBatch.from_pydict(
+        {**names, "least": least, "windows": windows, "runs": runs},
+        pa.schema([(c, pa.int64()) for c in ("key", "id", "least", "windows")] + [("runs", pa.list_(pa.int64()))]))
 
 
 def remove_repeats(docs: DataFrame, units: Units, match: Matcher, id_col: str = "doc_id",

@@ -64,8 +64,30 @@ def test_repeated_rows_leave_one(docs, rows):
     assert exact_dedup.remove_copies(docs.union(docs)).count() == exact_dedup.remove_copies(docs).count()
 
 
-@pytest.mark.parametrize("apply, window, words", [
-    (suffix_dedup.remove_repeated_bytes, 50, False), (phrase_dedup.remove_repeated_passages, 13, True)])
+def edited_copies():
+    """Random texts and copies of them in which some words differ, made up for the test."""
+    draw, rows = random.Random(5), []
+    for group in range(6):
+        words = [f"{draw.randrange(4_000):x}" for _ in range(700)]
+        for copy in range(8):
+            text = [f"new{draw.random()}" if draw.random() < 0.002 * copy else w for w in words[draw.randrange(60):]]
+            rows.append((8 * group + copy, " ".join(text)))
+    ids = [i for i, _ in rows]
+    draw.shuffle(ids)
+    return [(i, text) for i, (_, text) in zip(ids, rows)]
+
+
+REPEATS = [(suffix_dedup.remove_repeated_bytes, 50, False), (phrase_dedup.remove_repeated_passages, 13, True)]
+
+
+@pytest.mark.parametrize("apply, window, words", REPEATS)
+def test_repeats_of_edited_copies(spark, none, apply, window, words):
+    rows = sorted(edited_copies())
+    test_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), none, rows,
+                 apply, window, words)
+
+
+@pytest.mark.parametrize("apply, window, words", REPEATS)
 def test_repeats(docs, none, rows, apply, window, words):
     seen, expected = {}, {}
     for i, text, *_ in rows:
