@@ -1,14 +1,15 @@
 """Classify toxic text by compression distance.
 
-Two zstandard dictionaries are learned from labelled documents: one of
-ordinary text, and one that also holds the wording of toxic text.  A window of
-text that gets shorter with the second than with the first is written as toxic
+Two zstandard dictionaries are trained on labelled documents: one on ordinary
+text, and one on the stems of words that set toxic text apart.  A window of
+text that gets shorter with both than with the first alone is written as toxic
 text is.  How many bytes a document's windows save is turned into a
 probability by a logistic model fitted to the same labelled documents.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -29,9 +30,12 @@ FEATURES = 5
 # Labelled documents to learn from: so many at most, and none of them longer.
 MAX_SAMPLE = 12_000
 MAX_SAMPLE_BYTES = 50_000
-# Wording of toxic text: in so many toxic documents, and so many times as often as elsewhere.
-MIN_SHARE = 0.04
-MIN_RATIO = 12.0
+# Stems of toxic text have so many bytes, are in so many toxic documents, and are so many times as
+# frequent there as elsewhere.  By chance one is that frequent with a probability of about exp(-MIN_EVIDENCE).
+STEM_BYTES = range(4, 13)
+MIN_DOCUMENTS = 3
+MIN_RATIO = 4.0
+MIN_EVIDENCE = 16.0
 THRESHOLD = 0.3
 
 
@@ -51,8 +55,9 @@ class ToxicityModel:
     """Dictionaries and weights; :meth:`scores` gives probabilities."""
 
     def __init__(self, toxic: list[bytes], ordinary: list[bytes]):
-        self.wording = toxic_wording(toxic, ordinary)
-        self.ordinary = ordinary_dictionary(ordinary)
+        stems = toxic_stems(toxic, ordinary)
+        self.wording = toxic_dictionary(stems)
+        self.ordinary = ordinary_dictionary(ordinary, stems)
         features = self.features(toxic + ordinary)
         labels = np.arange(len(features)) < len(toxic)
         self.weights = fit_logistic(features, labels) if toxic else np.array([-30.0, *[0] * (FEATURES - 1)])
@@ -66,7 +71,7 @@ class ToxicityModel:
             saved = sorted(len(plain.compress(w + END)) - len(toxic.compress(w + END)) for w in windows(text))
             row[1] = max(0, saved[-1]) if saved else 0
             row[2] = max(0, saved[-2]) if len(saved) > 1 else 0
-            row[3] = np.log1p(sum(s for s in saved if s > 2))
+            row[3] = np.log1p(sum(s for s in saved if s > 1))
             row[4] = np.log1p(len(saved))
         return out
 
@@ -74,20 +79,52 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.features(texts) @ self.weights, -30, 30)))
 
 
-def toxic_wording(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
-    """The words that set toxic documents apart, the most frequent last."""
-    often, else_ = Counter(), Counter()
-    for count, texts in ((often, set(toxic)), (else_, set(ordinary))):
-        for text in texts:
-            count.update(set(text.lower().split()))
-    share, rest = max(1, len(set(toxic))), max(1, len(set(ordinary)))
-    words = [w for w, n in often.items() if n >= max(2, MIN_SHARE * share)
-             and n / share > MIN_RATIO * (else_[w] + 0.5) / rest]
-    return b" " + b" ".join(sorted(words, key=lambda w: (often[w], w))) + b" "
+def toxic_stems(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
+    """Beginnings of words that set toxic documents apart, the clearest first.
+
+    What counts is how many different words have them, compared with ordinary
+    documents, so a language with few toxic documents has its own stems too.
+    """
+    often, documents, else_, sizes = Counter(), Counter(), Counter(), [0, 0]
+    for text in set(toxic):
+        words = set(text.lower().split())
+        stems = Counter(w[:n] for w in words for n in STEM_BYTES if n <= len(w))
+        often.update(stems)
+        documents.update(stems.keys())
+        sizes[0] += len(words)
+    often = {s: n for s, n in often.items() if documents[s] >= MIN_DOCUMENTS}
+    for text in set(ordinary):
+        words = set(text.lower().split())
+        else_.update(s for w in words for n in STEM_BYTES if n <= len(w) and (s := w[:n]) in often)
+        sizes[1] += len(words)
+    evidence = {}
+    for stem, n in often.items():
+        expected = (else_[stem] + 0.5) * sizes[0] / max(1, sizes[1])
+        if n > MIN_RATIO * expected and (clear := n * np.log(n / expected) - n + expected) > MIN_EVIDENCE:
+            evidence[stem] = clear
+    chosen: list[bytes] = []
+    for stem in sorted(evidence, key=lambda s: (-evidence[s], -len(s), s)):
+        if not any(stem.startswith(c) or c.startswith(stem) for c in chosen):
+            chosen.append(stem)
+    return chosen
+
+
+def toxic_dictionary(stems: list[bytes]) -> bytes:
+    """Trained on the stems of toxic text, each as often as any other."""
+    samples = [b" " + s for s in stems]
+    size = 1_024 + 2 * sum(map(len, samples))
+    try:
+        trained = zstandard.train_dictionary(size, samples * 40).as_bytes()
+    except zstandard.ZstdError:  # too few to choose from
+        trained = b""
+    # Training may leave some out.
+    return trained + b"".join(s for s in reversed(samples) if s not in trained) + b" "
 
 
-def ordinary_dictionary(texts: list[bytes]) -> bytes:
-    samples = [w for t in texts[:2_000] for w in windows(t)]
+def ordinary_dictionary(texts: list[bytes], stems: list[bytes]) -> bytes:
+    """Trained on windows without the stems of toxic text, which would save nothing if it had them too."""
+    toxic = re.compile(b"|".join(map(re.escape, stems)) or b"(?!)")
+    samples = [w for t in texts[:2_000] for w in windows(t) if not toxic.search(w)]
     try:
         return zstandard.train_dictionary(ORDINARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # too little text to choose from

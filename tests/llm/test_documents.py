@@ -268,3 +268,20 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean(found) > 0.97 and got[900] == got[901] < toxicity.THRESHOLD
     nothing = toxicity.train(docs, labels, F.lit(False))
     assert max(nothing.scores([b"", b"some text"])) < 0.01
+
+
+def test_toxic_stems_of_a_small_language():
+    """Made-up syllables stand for two languages; toxic words of the smaller one share only their stem."""
+    draw = random.Random(8)
+
+    def text(small, toxic):
+        syllables = ["mu", "ko", "wa", "zi", "ju"] if small else ["re", "on", "ti", "an"]
+        word = lambda n: "".join(draw.choices(syllables, k=n))
+        words = [word(draw.randint(1, 5)) for _ in range(80)]
+        for _ in range(4 * toxic):
+            words.insert(draw.randrange(80), "grolvek" + word(4) if small else draw.choice(["snarkfish", "blorbhead"]))
+        return " ".join(words).encode()
+
+    model = toxicity.ToxicityModel([text(i < 15, True) for i in range(500)], [text(i < 150, False) for i in range(1_500)])
+    found = [model.scores([text(True, toxic) for _ in range(100)]) >= toxicity.THRESHOLD for toxic in (True, False)]
+    assert found[0].mean() > 0.9 and found[1].mean() < 0.1
