@@ -30,6 +30,8 @@ FEATURES = 5
 # Labelled documents to learn from: so many at most, and none of them longer.
 MAX_SAMPLE = 12_000
 MAX_SAMPLE_BYTES = 50_000
+# Ordinary texts of the sample from which the ordinary dictionary is trained.
+MAX_DICTIONARY_TEXTS = 2_000
 # Stems of toxic text have so many bytes, are in so many toxic documents, and are so many times as
 # frequent there as elsewhere.  By chance one is that frequent with a probability of about exp(-MIN_EVIDENCE).
 STEM_BYTES = range(4, 13)
@@ -124,7 +126,7 @@ def toxic_dictionary(stems: list[bytes]) -> bytes:
 def ordinary_dictionary(texts: list[bytes], stems: list[bytes]) -> bytes:
     """Trained on windows without the stems of toxic text, which would save nothing if it had them too."""
     toxic = re.compile(b"|".join(map(re.escape, stems)) or b"(?!)")
-    samples = [w for t in texts[:2_000] for w in windows(t) if not toxic.search(w)]
+    samples = [w for t in texts[:MAX_DICTIONARY_TEXTS] for w in windows(t) if not toxic.search(w)]
     try:
         return zstandard.train_dictionary(ORDINARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # too little text to choose from
@@ -153,14 +155,16 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column, id_col: str = "
     """Learn from at most ``MAX_SAMPLE`` labelled documents for which ``may_learn`` holds.
 
     ``may_learn`` and the columns are those of ``labels``, except for the text.
-    Which documents are taken depends on their ids only.
+    Which documents are taken depends on their ids only.  They are in the order of
+    the ids' hashes, so that the first ones are a sample of all.
     """
     known = labels.where(may_learn).select(F.col(id_col).alias("known"), F.col(label_col).alias("label"))
     rows = (docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
             .where(F.length("text").between(1, MAX_SAMPLE_BYTES)))
 
     few = known.where("label is not null").orderBy(F.xxhash64("known"), "known").limit(MAX_SAMPLE)
-    sample = (rows.join(F.broadcast(few), F.col("id") == F.col("known")).orderBy("id")
+    sample = (rows.join(F.broadcast(few), F.col("id") == F.col("known"))
+              .orderBy(F.xxhash64("known"), "known")
               .select("text", "label").collect())
     return ToxicityModel([bytes(r["text"]) for r in sample if r["label"] == 1],
                          [bytes(r["text"]) for r in sample if r["label"] != 1])

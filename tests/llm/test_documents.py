@@ -285,3 +285,12 @@ def test_toxic_stems_of_a_small_language():
     model = toxicity.ToxicityModel([text(i < 15, True) for i in range(500)], [text(i < 150, False) for i in range(1_500)])
     found = [model.scores([text(True, toxic) for _ in range(100)]) >= toxicity.THRESHOLD for toxic in (True, False)]
     assert found[0].mean() > 0.9 and found[1].mean() < 0.1
+
+
+def test_ordinary_dictionary_learns_from_all_ids(spark, monkeypatch):
+    """Made-up texts in which the words change with the ids."""
+    seen = []
+    monkeypatch.setattr(toxicity, "ToxicityModel", lambda toxic, ordinary: seen.extend(ordinary))
+    docs = spark.createDataFrame([(i, "early" if i < 200 else "late") for i in range(400)], "doc_id long, text string")
+    toxicity.train(docs, docs.select("doc_id", F.lit(0).alias("toxic")), F.lit(True))
+    assert len(seen) == 400 and 60 < seen[:200].count(b"late") < 140
