@@ -15,7 +15,9 @@ of a passage have the same blocks.
 3. Segments with such an anchor are cut out of their documents.  Equal segments
    are merged, and keep the smallest id.
 4. Segments with the same anchor meet in one task, where a matcher finds the
-   first document of each of their windows.
+   first document of each of their windows.  An anchor that occurs in very many
+   different segments does not go to one task: its single windows are compared
+   by their digests, as blocks are.
 5. The answers return to the documents.
 """
 
@@ -43,6 +45,9 @@ KEYS_PER_BUCKET = 2_000_000
 BYTES_PER_TASK = 8_000_000
 MATCH_BYTES = 1 << 20
 SEGMENTS_PER_BLOCK = 8
+# Different segments with one anchor that meet in one task, about; one of COUNTED is counted.
+SEGMENTS_PER_ANCHOR = 10_000
+COUNTED = 64
 PLACE = np.uint64((1 << 22) - 1)  # more than the units of a buffer
 
 
@@ -58,6 +63,12 @@ class Units:
         """Number of its windows."""
         return (segment.count(b" ") + 1 if self.words else len(segment)) - self.window + 1
 
+    def single(self, segment: bytes) -> list[bytes]:
+        """Its windows."""
+        units = segment.split(b" ") if self.words else segment
+        parts = [units[i:i + self.window] for i in range(len(units) - self.window + 1)]
+        return [b" ".join(p) for p in parts] if self.words else parts
+
     def slices(self, text: bytes) -> Iterator[tuple[int, bytes]]:
         """The text in overlapping parts that together have all of its windows."""
         units = text.split() if self.words else text
@@ -153,12 +164,34 @@ def _repeated_blocks(docs: DataFrame, units: Units) -> DataFrame:
                                        pa.binary()),
                     "doc": ids[s.row[at]], "first": s.first[at], "windows": np.add.reduceat(s.windows, at)})
 
-    blocks = stage(docs.select("doc", "text").mapInArrow(find, "digest binary, doc long, first long, windows long"),
-                   "blocks")
-    several = (blocks.groupBy("digest").agg(F.min("doc").alias("least"), F.max("doc").alias("last"))
+    blocks = docs.select("doc", "text").mapInArrow(find, "digest binary, doc long, first long, windows long")
+    return stage(_with_earlier(stage(blocks, "blocks")), "repeated-blocks")
+
+
+def _with_earlier(parts: DataFrame) -> DataFrame:
+    """Those of ``parts`` whose ``digest`` an earlier document has, with the first such document as ``least``."""
+    several = (parts.groupBy("digest").agg(F.min("doc").alias("least"), F.max("doc").alias("last"))
                .where("least < last").select("digest", "least"))
-    return stage(blocks.join(several, "digest").where("least < doc").select("doc", "first", "windows", "least"),
-                 "repeated-blocks")
+    return parts.join(several, "digest").where("least < doc").select("doc", "first", "windows", "least")
+
+
+def _repeated_single_windows(cuts: DataFrame, units: Units) -> DataFrame:
+    """Like :func:`_repeated_blocks`, for each window of the segments ``cuts``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            windows = [units.single(s) for s in batch.column(2).to_pylist()]
+            count = np.array([len(w) for w in windows], np.int64)
+            place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            yield pa.RecordBatch.from_pydict({
+                "digest": pa.array([xxhash.xxh3_128_digest(w) for ws in windows for w in ws], pa.binary()),
+                "doc": np.repeat(batch.column(0).to_numpy(), count),
+                "first": np.repeat(batch.column(1).to_numpy(), count) + place,
+                "windows": np.ones(len(place), np.int64)})
+
+    windows = cuts.select("doc", "first", "segment").mapInArrow(
+        find, "digest binary, doc long, first long, windows long")
+    return _with_earlier(stage(windows, "single-windows"))
 
 
 def _short(keys: np.ndarray) -> np.ndarray:
@@ -270,6 +303,13 @@ def repeated_windows(docs: DataFrame, units: Units, match: Matcher) -> DataFrame
     distinct = stage(cuts.groupBy("key", "id").agg(
         F.min("doc").alias("doc"), F.max("doc").alias("last"), F.first("anchor").alias("anchor"),
         F.first("segment").alias("segment")), "distinct-segments")
+    # Both ways give the same answers, so an estimate of the number of segments is enough to choose one.
+    frequent = stage(distinct.where(F.pmod("id", F.lit(COUNTED)) == 0).groupBy("key").count()
+                     .where(F.col("count") > SEGMENTS_PER_ANCHOR // COUNTED).select("key"), "frequent-anchors")
+    if not frequent.isEmpty():
+        single = _repeated_single_windows(cuts.join(F.broadcast(frequent), "key"), units)
+        blocks = blocks.unionByName(single)
+        distinct = distinct.join(F.broadcast(frequent), "key", "left_anti")
     size = distinct.agg(F.sum(F.length("segment"))).first()[0] or 0
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

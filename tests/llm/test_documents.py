@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rivergrid.llm import (exact_dedup, mixing, packing, phrase_dedup, sharding, simhash, suffix_dedup,
+from rivergrid.llm import (exact_dedup, mixing, packing, phrase_dedup, repeats, sharding, simhash, suffix_dedup,
                            token_counts, topk, toxicity)
 from rivergrid.llm.components import connected_components
 
@@ -105,6 +105,28 @@ def test_repeats(docs, none, rows, apply, window, words):
     assert apply(none).count() == 0
 
 
+@pytest.mark.parametrize("module, units", [(suffix_dedup, suffix_dedup.BYTES), (phrase_dedup, phrase_dedup.WORDS)])
+def test_a_frequent_line_in_different_text_is_spread(spark, none, monkeypatch, module, units):
+    """Made-up texts that share one line; no task may get all segments with one of its anchors."""
+    monkeypatch.setattr(repeats, "SEGMENTS_PER_ANCHOR", 20, raising=False)
+    monkeypatch.setattr(repeats, "COUNTED", 1, raising=False)
+    draw = random.Random(3)
+    words = lambda: " ".join(f"{draw.randrange(10 ** 6):x}" for _ in range(20))
+    line = " ".join(f"line{i}" for i in range(15))
+    rows = [(i, f"{words()} {line} {words()}") for i in range(120)]
+    match = module.first_documents
+
+    def few(texts, anchors, docs, window):
+        grams = [t[a:].split()[:units.gram] if units.words else t[a:a + units.gram] for t, a in zip(texts, anchors)]
+        assert max(map(grams.count, grams)) <= 20
+        return match(texts, anchors, docs, window)
+
+    monkeypatch.setattr(module, "first_documents", few)
+    apply = {suffix_dedup: suffix_dedup.remove_repeated_bytes, phrase_dedup: phrase_dedup.remove_repeated_passages}
+    test_repeats(spark.createDataFrame(rows, "doc_id long, text string"), none, rows,
+                 apply[module], units.window, units.words)
+
+
 def test_suffix_array_equals_sorting():
     draw = random.Random(1)
     for _ in range(500):
