@@ -371,10 +371,10 @@ def remove_repeats(docs: DataFrame, units: Units, match: Matcher, id_col: str =
 
     Returns ``doc_id``, ``n_units``, ``n_removed``, ``spans`` (start and end of each
     removed run, in units) and ``kept``, the remaining text as bytes.  A null text is
-    empty.  Ids are whole numbers and unique; rows without one are left out.
+    empty.  Ids are whole numbers and unique; rows without one stay whole.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc"), utf8(text_col).alias("text")).where("doc is not null")
-    found = repeated_windows(docs, units, match)
+    docs = docs.select(F.col(id_col).cast("long").alias("doc"), utf8(text_col).alias("text"))
+    found = repeated_windows(docs.where("doc is not null"), units, match)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdDecompressor()

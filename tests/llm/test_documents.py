@@ -127,6 +127,13 @@ def test_a_frequent_line_in_different_text_is_spread(spark, none, monkeypatch, m
                  apply[module], units.window, units.words)
 
 
+def test_rows_without_id_stay_whole(spark):
+    text = " ".join(map(str, range(100)))
+    docs = spark.createDataFrame([(1, text), (2, text), (None, text), (None, text)], "doc_id long, text string")
+    got = phrase_dedup.remove_repeated_passages(docs).select("doc_id", "n_removed", F.decode("kept", "utf-8")).collect()
+    assert sorted(map(tuple, got), key=str) == [(1, 0, text), (2, 100, ""), (None, 0, text), (None, 0, text)]
+
+
 def test_suffix_array_equals_sorting():
     draw = random.Random(1)
     for _ in range(500):
