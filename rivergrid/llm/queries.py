@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivergrid.llm import (exact_dedup, mixing, packing, phrase_dedup, sharding, simhash, suffix_dedup,
-                           token_counts, topk, toxicity)
+from rivergrid.llm import (collocations, divergence, exact_dedup, mixing, packing, phrase_dedup, pieces, sharding,
+                           simhash, suffix_dedup, token_counts, topk, toxicity)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +80,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that 13-word windows of earlier documents cover, and a digest of the rest."""
     return phrase_dedup.remove_repeated_passages(documents(spark, folder)).select(
         "doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's tokens, and a digest of the text that they give back."""
+    docs = documents(spark, folder)
+    tokenizer = pieces.load(docs)
+    return pieces.encode(docs, tokenizer).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode("ids", tokenizer).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source differs from the others of its language, and the terms that set it apart."""
+    return divergence.source_divergence(documents(spark, folder))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.phrases(documents(spark, folder))
