@@ -31,8 +31,8 @@ TOP = 2_000
 SCORE_SCALE = 2_000_000
 UNKNOWN_LANGUAGE = "und"
 # Suffixes of one bucket, and of one route, about.
-SUFFIXES_PER_BUCKET = 4_000_000
-SUFFIXES_PER_ROUTE = 400_000
+SUFFIXES_PER_BUCKET = 1_000_000
+SUFFIXES_PER_ROUTE = 100_000
 # Frequent words are sent to all tasks; there are at most so many of them.
 MOST_FREQUENT_WORDS = 200_000
 BYTES_AT_ONCE = 8_000_000
