@@ -138,7 +138,7 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     # Terms are numbered within blocks of about TERMS_PER_BLOCK.
     block = F.pmod(F.xxhash64("term"), F.ceil(F.col("terms") / TERMS_PER_BLOCK))
     within = Window.partitionBy("lang", "term_block")
-    kept = (kept.join(langs, "lang").withColumn("term_block", block)
+    kept = (kept.join(langs, "lang").withColumn("term_block", block).repartition("lang", "term_block")
             .withColumn("place", F.row_number().over(within.orderBy("term")) - 1)
             .withColumn("size", F.count("*").over(within)))
     found = stage(counts.select("lang", "source", "term", "count").join(kept, ["lang", "term"]), "source-terms")
