@@ -35,7 +35,7 @@ SUFFIXES_PER_BUCKET = 1_000_000
 SUFFIXES_PER_ROUTE = 100_000
 # Frequent words are sent to all tasks; there are at most so many of them.
 MOST_FREQUENT_WORDS = 200_000
-BYTES_AT_ONCE = 8_000_000
+BYTES_AT_ONCE = 3_000_000
 
 # A-Z in lower case; a tab separates words like a space; marks and line ends separate pieces.
 TEXT_BYTES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in b".,;:!?\n\x0b\x0c\r" else b

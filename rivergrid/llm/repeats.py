@@ -11,7 +11,8 @@ of a passage have the same blocks.
 
 1. Blocks that an earlier document has are found by their digests.  Only the
    first copy of each goes on, so groups of copies cost little more than one.
-2. Anchors that two documents have are found from the hashes alone.
+2. Anchors that occur in different blocks are found from the hashes alone.  Equal
+   blocks are settled, so their anchors alone give no reason to look again.
 3. Segments with such an anchor are cut out of their documents.  Equal segments
    are merged, and keep the smallest id.
 4. Segments with the same anchor meet in one task, where a matcher finds the
@@ -149,6 +150,13 @@ def _segments(units: Units, parts: list[tuple[int, int, bytes]]) -> Segments:
                     grams[anchor].view(np.int64), start[anchor] - start[low], start[low], end[high + units.window - 1], buffer)
 
 
+def _block_ranges(s: Segments) -> tuple[np.ndarray, np.ndarray]:
+    """First segment of each block, and the byte at which the block ends."""
+    ends_before = np.append(True, s.key[:-1] % SEGMENTS_PER_BLOCK == 0)
+    at = np.flatnonzero(ends_before | (s.first % SLICE == 0))
+    return at, s.end[np.append(at[1:], len(s.key)) - 1]
+
+
 def _repeated_blocks(docs: DataFrame, units: Units) -> DataFrame:
     """``doc``, ``first``, ``windows`` and ``least``: blocks that the earlier document ``least`` has."""
 
@@ -156,9 +164,7 @@ def _repeated_blocks(docs: DataFrame, units: Units) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for s in segments(units, batch.column(1).to_pylist()):
-                ends_before = np.append(True, s.key[:-1] % SEGMENTS_PER_BLOCK == 0)
-                at = np.flatnonzero(ends_before | (s.first % SLICE == 0))
-                end = s.end[np.append(at[1:], len(s.key)) - 1]
+                at, end = _block_ranges(s)
                 yield pa.RecordBatch.from_pydict({
                     "digest": pa.array([xxhash.xxh3_128_digest(s.buffer[a:b]) for a, b in zip(s.start[at], end)],
                                        pa.binary()),
@@ -199,46 +205,53 @@ def _short(keys: np.ndarray) -> np.ndarray:
     return ((keys.view(np.uint64) * SPREAD) >> np.uint64(32)).astype(np.uint32)
 
 
+def _several(key: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """Which entries have a key that occurs in different blocks; keys are in order."""
+    if not len(key):
+        return np.zeros(0, bool)
+    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    sizes = np.diff(np.append(starts, len(key)))
+    return np.repeat(np.logical_or.reduceat(block != np.repeat(block[starts], sizes), starts), sizes)
+
+
 def _shared_keys(docs: DataFrame, units: Units) -> DataFrame:
-    """``doc`` and ``keys``: the hashes that it shares with other documents, shortened and in several rows."""
+    """``doc`` and ``keys``: its hashes that different blocks have, shortened and in several rows.
+
+    Of equal blocks, only that of the smallest document counts, as the others are known to be repeated.
+    """
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = size // (KEYS_PER_BUCKET * (6 if units.words else 12)) + 1
 
-    def rows(bucket: int, docs_: np.ndarray, keys: np.ndarray, known: bool) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({
-            "bucket": pa.array([bucket], pa.int64()), "docs": [docs_.tobytes()],
-            "keys": [_short(keys).tobytes()], "known": [known]})
-
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for s in segments(units, batch.column(1).to_pylist()):
-                order = np.lexsort((s.row, s.key))
-                key, doc = s.key[order], ids[s.row[order]]
-                once = np.append(True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]))
-                key, doc = key[once], doc[once]
-                first = np.append(True, key[1:] != key[:-1])
-                several = ~first | ~np.append(first[1:], True)
-                # Hashes shared here are known to be; others need one document of each buffer.
-                if several.any():
-                    yield rows(int(key[0]) % buckets, doc[several], key[several], True)
-                key, doc = key[first], doc[first]
+                at, end = _block_ranges(s)
+                block = np.array([xxhash.xxh3_64_intdigest(s.buffer[a:b]) & 0xFFFFFFFF for a, b in zip(s.start[at], end)],
+                                 np.uint32)
+                block = np.repeat(block, np.diff(np.append(at, len(s.key))))
+                doc = ids[s.row]
+                order = np.lexsort((doc, block, s.key))
+                key, block, doc = s.key[order], block[order], doc[order]
+                once = np.append(True, (key[1:] != key[:-1]) | (block[1:] != block[:-1]))
+                key, block, doc = key[once], block[once], doc[once]
+                # Two of its blocks are enough to compare a key with those of other texts.
+                known = np.zeros(len(key), bool)
+                known[2:] = key[2:] == key[:-2]
                 bucket = key.view(np.uint64) % np.uint64(buckets)
                 order = np.argsort(bucket, kind="stable")
-                ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                for b, (lo, hi) in enumerate(zip(ends, ends[1:])):
-                    if hi > lo:
-                        yield rows(b, doc[order[lo:hi]], key[order[lo:hi]], False)
+                starts = np.flatnonzero(np.diff(bucket[order].astype(np.int64), prepend=-1))
+                parts = np.split(order, starts[1:]) if len(starts) else []
+                yield pa.RecordBatch.from_pydict({
+                    "bucket": pa.array(bucket[order][starts].astype(np.int64)),
+                    **{name: pa.array([column[part].tobytes() for part in parts], pa.binary())
+                       for name, column in (("docs", doc), ("keys", _short(key)), ("blocks", block), ("known", known))}})
 
     def compare(table: pa.Table) -> pa.Table:
-        docs_, keys = ([np.frombuffer(x.as_py(), kind) for x in table[c]]
-                       for c, kind in (("docs", np.int64), ("keys", np.uint32)))
-        known = np.repeat(table["known"].to_numpy(), [len(k) for k in keys])
-        doc, key = np.concatenate(docs_), np.concatenate(keys)
+        doc, key, block, known = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (
+            ("docs", np.int64), ("keys", np.uint32), ("blocks", np.uint32), ("known", bool)))
         order = np.argsort(key[~known], kind="stable")
-        k = key[~known][order]
-        same = k[1:] == k[:-1]
-        shared = order[np.append(same, False) | np.append(False, same)]
+        shared = order[_several(key[~known][order], block[~known][order])]
         doc, key = np.append(doc[known], doc[~known][shared]), np.append(key[known], key[~known][shared])
         order = np.argsort(doc, kind="stable")
         doc, key = doc[order], key[order]
@@ -246,7 +259,7 @@ def _shared_keys(docs: DataFrame, units: Units) -> DataFrame:
         return pa.table({"doc": pa.array(doc[starts], pa.int64()),
                          "keys": pa.array([k.tobytes() for k in np.split(key, starts[1:])][:len(starts)], pa.binary())})
 
-    return (docs.select("doc", "text").mapInArrow(find, "bucket long, docs binary, keys binary, known boolean")
+    return (docs.select("doc", "text").mapInArrow(find, "bucket long, docs binary, keys binary, blocks binary, known binary")
             .groupBy("bucket").applyInArrow(compare, "doc long, keys binary"))
 
 
