@@ -32,10 +32,10 @@ SCORE_SCALE = 2_000_000
 UNKNOWN_LANGUAGE = "und"
 # Suffixes of one bucket, and of one route, about.
 SUFFIXES_PER_BUCKET = 1_000_000
-SUFFIXES_PER_ROUTE = 100_000
+SUFFIXES_PER_ROUTE = 1_000_000
 # Frequent words are sent to all tasks; there are at most so many of them.
 MOST_FREQUENT_WORDS = 200_000
-BYTES_AT_ONCE = 3_000_000
+BYTES_AT_ONCE = 2_000_000
 
 # A-Z in lower case; a tab separates words like a space; marks and line ends separate pieces.
 TEXT_BYTES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in b".,;:!?\n\x0b\x0c\r" else b
@@ -173,13 +173,14 @@ def _count_phrases(table: pa.Table, least: int) -> pa.Table:
     for packed, size, lang_size in zip(table["codes"].to_pylist(), lists.value_lengths().to_pylist(),
                                        langs.value_lengths().to_pylist()):
         raw = press.decompress(packed)
-        rows = np.frombuffer(raw[:-1], f"<u{raw[-1]}").reshape(LONGEST + 3, -1).astype(np.int64)
+        rows = np.frombuffer(raw[:-1], f"<u{raw[-1]}").reshape(LONGEST + 3, -1).astype(np.int32)
         rows[0] += lang_base
         rows[1:-2] += base
         parts.append(rows)
         base, lang_base = base + size, lang_base + lang_size
     langs, words = langs.flatten().dictionary_encode(), lists.flatten().dictionary_encode()
     rows = np.concatenate(parts, axis=1)
+    parts.clear()
     rows[0], rows[1:-2] = langs.indices.to_numpy()[rows[0]], words.indices.to_numpy()[rows[1:-2]]
     words, empty = words.dictionary, pc.index(words.dictionary, "").as_py()
     suffix, times, depth = rows[:-2], rows[-2], rows[-1]
@@ -206,7 +207,7 @@ def _count_phrases(table: pa.Table, least: int) -> pa.Table:
         texts = [words.take(pa.array(suffix[k][pointer[starts]])) for k in range(1, length + 1)]
         out.append(pa.table({"lang": langs.dictionary.take(pa.array(suffix[0][pointer[starts]])),
                              "phrase": pc.binary_join_element_wise(*texts, pa.scalar(" ", words.type)).cast(pa.string()),
-                             "count": pa.array(np.add.reduceat(times[pointer], starts), pa.int64())}))
+                             "count": pa.array(np.add.reduceat(times[pointer], starts, dtype=np.int64), pa.int64())}))
     return pa.concat_tables(out) if out else pa.table(
         {"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()), "count": pa.array([], pa.int64())})
 
