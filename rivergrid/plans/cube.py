@@ -154,17 +154,20 @@ SELECT DISTINCT day, paramcd, familyid FROM readings
 WHERE value IS NOT NULL AND value <> -999999 AND familyid IN (SELECT familyid FROM site_meta)""")
 
 
-def audit_sample(spark: SparkSession, folder: str, k: int = 10, seed: str = "0") -> DataFrame:
-    """Per day and parameter, up to ``k`` families with data in seeded-md5 order.
+def sample_families(with_data: DataFrame, k: int = 10, seed: str = "0") -> DataFrame:
+    """Per day and parameter, up to ``k`` of the families in seeded-md5 order.
 
     Plans as a window group limit: each partition keeps only its ``k`` best
     rows per group before the shuffle.
     """
-    fwd = families_with_data(spark, folder)
     digest = F.md5(F.concat(F.lit(seed), F.col("familyid")))
     w = Window.partitionBy("day", "paramcd").orderBy(digest, F.col("familyid"))
-    ranked = fwd.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= k)
+    return with_data.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+
+
+def audit_sample(spark: SparkSession, folder: str, k: int = 10, seed: str = "0") -> DataFrame:
+    """Per day and parameter, up to ``k`` families with data, reproducibly."""
+    return sample_families(families_with_data(spark, folder), k, seed)
 
 
 AUDIT_SAMPLE_SQL = with_ctes(READINGS_CTE, SITE_METADATA_CTE, body="""

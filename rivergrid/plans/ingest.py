@@ -17,8 +17,8 @@ OBSERVATION_COLUMNS = ["ts", "seriesid", "familyid", "paramcd", "value", "valida
                        "imported", "updated", "request_id", "attempt"]
 
 
-def parsed_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return waterml.parse_payloads(read_table(spark, folder, "waterml_payloads"))
+def parsed_payloads(spark: SparkSession, folder: str, table: str = "waterml_payloads") -> DataFrame:
+    return waterml.parse_payloads(read_table(spark, folder, table))
 
 
 def waterml_observations(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,20 +11,21 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivergrid.functions.ids import site_of_family
+from rivergrid.functions.naming import output_path
 from rivergrid.functions.times import local_day
 from rivergrid.operators import attributes, cube, subsets, upsert
-from rivergrid.operators.dimensions import seeded_sample, sensor_metadata, site_metadata
+from rivergrid.operators.dimensions import seeded_sample, sensor_metadata, site_batches, site_metadata
 from rivergrid.operators.inventory import parameter_frequency
 from rivergrid.plans.dimensions import param_codes_load
 from rivergrid.plans.ingest import rdb_asset_scan, rdb_site_scan
 from rivergrid.plans.sql_common import READINGS_CTE, SITE_METADATA_CTE, UPSERTED_CTE, with_ctes
 from rivergrid.settings import DEFAULT_OFFSET, new_job_dir
 from rivergrid.sources import observation_table as obs_table
-from rivergrid.sources import publication, rdb, waterml
+from rivergrid.sources import fetch, publication, rdb, waterml
 from rivergrid.sources.tables import read_table
 
 OBSERVATION_OUT = ["ts", "seriesid", "familyid", "paramcd", "value", "validated", "imported",
@@ -55,9 +56,12 @@ def daily_table_write(spark: SparkSession, folder: str, root: str | None = None)
 
 
 def ingest_payload_rows(spark: SparkSession, payloads: DataFrame, root: str,
-                        offset: str = DEFAULT_OFFSET, batch: str = "all") -> list:
+                        offset: str = DEFAULT_OFFSET, batch: str = "all", day: _dt.date | None = None) -> list:
     """Parse landed responses, quarantine bad ones, upsert readings; returns touched days.
 
+    With ``day``, only the readings of that local day are stored, whatever
+    days the responses were requested for.
+
     Responses set apart go to ``root/quarantine`` and readings without a time
     or series to ``root/rejects``, both under ``batch``.
     """
@@ -69,6 +73,8 @@ def ingest_payload_rows(spark: SparkSession, payloads: DataFrame, root: str,
                 .withColumn("day", local_day(F.col("ts"), offset)))
     keyed = F.col("ts").isNotNull() & F.col("seriesid").isNotNull()
     obs_table.write_rejects(versions.where(~keyed), f"{root}/rejects", batch)
+    if day is not None:
+        versions = versions.where(F.col("day") == F.lit(day))
     return obs_table.merge_into(spark, f"{root}/observations", versions.where(keyed), f"{root}/_staging")
 
 
@@ -83,44 +89,65 @@ def ingest_payloads(spark: SparkSession, folder: str, root: str | None = None) -
 # ------------------------------------------------------------- publication
 
 def publish_cube(spark: SparkSession, observations: DataFrame, meta: DataFrame, sensors: DataFrame,
-                 attrs: DataFrame, root: str, files: bool = True, levels=None) -> dict:
+                 attrs: DataFrame, root: str, files: bool = True, levels=None, days: Column | None = None,
+                 revised_only: bool = False) -> dict:
     """Build each day's cube from stored readings and publish every non-empty subset.
 
     Writes ``root/time_axis`` (by day), ``root/subset_rows`` (the sparse
     subset rows, staged once so later steps neither recompute the cube nor
     list the partitioned table), ``root/subsets`` (partitioned by level,
-    day, member) and, with ``files``, one file per subset under
-    ``root/files`` plus ``root/manifest``.  Days published to ``root`` before
-    stay, except for those published again.  Returns the paths.
+    day, member), with ``files`` one file per subset under ``root/files``,
+    and ``root/manifest``, the list of all published cubes.  Days published
+    to ``root`` before stay, except for those published again.
+
+    ``days`` is the condition on ``day`` by which ``observations`` were chosen.
+    Cubes published earlier for such days that have no data any more are
+    emptied and leave the manifest.  With ``revised_only``, cubes that equal
+    the published ones are not written again.  ``root/changes`` tells for each
+    cube what became of it.  Returns the paths.
     """
     cr = cube.cube_readings(observations.select("ts", "seriesid", "familyid", "paramcd", "value",
                                                 "validated"))
-    axis = cube.time_axis(cr)
-    publication.write_axis(axis, f"{root}/time_axis")
-    axis = publication.read_axis(spark, f"{root}/time_axis")
-    lengths = cube.axis_lengths(axis)
+    publication.stage_subset_rows(cube.time_axis(cr), f"{root}/_staging/time_axis")
+    axis = publication.read_subset_rows(spark, f"{root}/_staging/time_axis")
     sparse = cube.grid_cells(cr, axis)
     desc = cube.sensor_descriptions(sparse.select(*cube.SERIES_KEY), sensors)
     membership = subsets.subset_membership(meta)
+    before = publication.read_index(spark, f"{root}/manifest")
     if levels is not None:
         membership = membership.where(F.col("level").isin(list(levels)))
+        before = before.where(F.col("level").isin(list(levels)))
+    if days is not None:
+        before = before.where(days)
     fams = subsets.subset_families(membership, cube.day_families(cr))
     rows = (fams.join(sparse, ["day", "familyid"]).join(desc, cube.SERIES_KEY, "left")
             .select("level", "member", "day", "familyid", "paramcd", "layer_idx", "cells",
                     "description"))
     publication.stage_subset_rows(rows, f"{root}/subset_rows")
     staged = publication.read_subset_rows(spark, f"{root}/subset_rows")
-    publication.write_subsets(staged, lengths, f"{root}/subsets")
-    out = {"subsets": f"{root}/subsets", "subset_rows": f"{root}/subset_rows",
-           "time_axis": f"{root}/time_axis"}
+    publication.stage_subset_rows(subsets.cube_changes(before, subsets.cube_digests(staged, axis)), f"{root}/changes")
+    changes = publication.read_subset_rows(spark, f"{root}/changes")
+    emptied = changes.where("change = 'removed'")
+    if revised_only:
+        revised = changes.where("change IN ('new', 'changed')")
+        same = F.col("r.member").eqNullSafe(F.col("c.member"))
+        staged = staged.alias("r").join(revised.alias("c"), (F.col("r.level") == F.col("c.level"))
+                                        & (F.col("r.day") == F.col("c.day")) & same, "left_semi")
+        axis = axis.join(revised.select("day").distinct(), "day", "left_semi")
+    publication.write_axis(axis, f"{root}/time_axis")
+    publication.write_subsets(staged, cube.axis_lengths(axis), f"{root}/subsets")
+    publication.clear_subsets(emptied, f"{root}/subsets")
+    manifest = changes.withColumn("path", F.lit(None).cast("string"))
     if files:
         variables = cube.cube_variables(cr)
         attr_json = publication.attributes_json(attributes.variable_attributes(variables, attrs))
-        manifest = publication.export_files(staged, meta, cube.axis_arrays(axis), attr_json,
-                                            f"{root}/files")
-        publication.write_manifest(manifest, f"{root}/manifest")
-        out["manifest"] = f"{root}/manifest"
-    return out
+        written = publication.export_files(staged, meta, cube.axis_arrays(axis), attr_json, f"{root}/files", emptied)
+        publication.stage_subset_rows(written, f"{root}/_staging/written")
+        path = output_path(F.lit(f"{root}/files"), F.col("level"), F.col("member"), F.col("day"))
+        manifest = changes.withColumn("path", path)
+    publication.write_manifest(manifest.drop("change"), f"{root}/manifest")
+    return {"subsets": f"{root}/subsets", "subset_rows": f"{root}/subset_rows",
+            "time_axis": f"{root}/time_axis", "changes": f"{root}/changes", "manifest": f"{root}/manifest"}
 
 
 def _dims(spark: SparkSession, folder: str):
@@ -186,12 +213,12 @@ def publish_range(spark: SparkSession, folder: str, first: _dt.date | None = Non
     """Store arrivals, then publish every day from ``first`` to ``last`` (default all)."""
     root = _root(spark, root, "publish_range")
     meta, sensors, attrs = _dims(spark, folder)
-    stored = _stored(spark, folder, root, arrivals)
+    days = F.lit(True)
     if first is not None:
-        stored = stored.where(F.col("day") >= F.lit(first))
+        days &= F.col("day") >= F.lit(first)
     if last is not None:
-        stored = stored.where(F.col("day") <= F.lit(last))
-    out = publish_cube(spark, stored, meta, sensors, attrs, root)
+        days &= F.col("day") <= F.lit(last)
+    out = publish_cube(spark, _stored(spark, folder, root, arrivals).where(days), meta, sensors, attrs, root, days=days)
     return publication.read_manifest(spark, out["manifest"])
 
 
@@ -199,13 +226,56 @@ def publish_day(spark: SparkSession, folder: str, day: _dt.date = _dt.date(2031,
                 root: str | None = None) -> DataFrame:
     """Daily job: ingest the day's landed responses, store them, publish the day."""
     root = _root(spark, root, "publish_day")
-    payloads = read_table(spark, folder, "waterml_payloads").where(
-        (F.col("start_date") <= F.lit(day)) & (F.col("end_date") >= F.lit(day)))
-    ingest_payload_rows(spark, payloads, root, batch=day.isoformat())
-    stored = obs_table.read_observations(spark, f"{root}/observations").where(F.col("day") == F.lit(day))
+    return _ingest_and_publish(spark, folder, read_table(spark, folder, "waterml_payloads"), day, root)
+
+
+def _ingest_and_publish(spark: SparkSession, folder: str, payloads: DataFrame, day: _dt.date, root: str) -> DataFrame:
+    ingest_payload_rows(spark, payloads, root, batch=day.isoformat(), day=day)
+    days = F.col("day") == F.lit(day)
+    stored = obs_table.read_observations(spark, f"{root}/observations").where(days)
+    meta, sensors, attrs = _dims(spark, folder)
+    out = publish_cube(spark, stored, meta, sensors, attrs, root, days=days)
+    return publication.read_manifest(spark, out["manifest"]).where(days)
+
+
+def harvest_day(spark: SparkSession, folder: str, day: _dt.date, transport: fetch.Transport, root: str,
+                base_url: str, n: int = 100, parallelism: int = 4, pause_s: float = 1.0) -> DataFrame:
+    """Daily chain: plan the day's requests, fetch and land them, store the readings and publish every subset.
+
+    Every attempt is landed in ``root/responses`` before anything is parsed.
+    A run after a stop fetches only requests that have no usable response
+    there.  Returns the day's manifest.
+    """
+    root = root.rstrip("/")
+    landed = f"{root}/responses/{day.isoformat()}"
+    plan = fetch.request_plan(site_batches(read_table(spark, folder, "active_sites"), n), day, day, base_url)
+    requests = plan.select(F.col("batch").cast("long").alias("request_id"), "url", "site_count",
+                           F.col("day").alias("start_date"), F.col("day").alias("end_date"))
+    if obs_table.exists(spark, landed):
+        usable = spark.read.parquet(landed).where("http_status = 200 AND body IS NOT NULL").select("url").distinct()
+        requests = requests.join(usable, "url", "left_anti")
+    answers = fetch.fetch_with_retry(requests, transport, pause_s=pause_s, parallelism=parallelism)
+    (answers.join(requests.drop("url"), "request_id").write.mode("append").parquet(landed))
+    return _ingest_and_publish(spark, folder, spark.read.parquet(landed), day, root)
+
+
+def republish_revised(spark: SparkSession, folder: str,
+                      published_at: _dt.datetime = _dt.datetime(2031, 3, 20, tzinfo=_dt.timezone.utc),
+                      root: str | None = None, files: bool = False, levels=None) -> DataFrame:
+    """Publish again only the cubes that readings since ``published_at`` change; return what changed.
+
+    A ``root`` without any publication first gets that of ``published_at``.
+    Cubes are compared by digests of their contents, so those that stay equal
+    are neither read nor written.
+    """
+    root = _root(spark, root, "republish_revised")
     meta, sensors, attrs = _dims(spark, folder)
-    out = publish_cube(spark, stored, meta, sensors, attrs, root)
-    return publication.read_manifest(spark, out["manifest"]).where(F.col("day") == F.lit(day))
+    if not obs_table.exists(spark, f"{root}/manifest"):
+        early = read_table(spark, folder, "reading_arrivals").where(F.col("imported") < F.lit(published_at))
+        publish_cube(spark, _stored(spark, folder, root, early), meta, sensors, attrs, root, files, levels)
+    out = publish_cube(spark, _stored(spark, folder, root), meta, sensors, attrs, root, files, levels,
+                       revised_only=True)
+    return spark.read.parquet(out["changes"]).where("change <> 'unchanged'").drop("digest")
 
 
 def trial_run(spark: SparkSession, folder: str, day: _dt.date = _dt.date(2031, 3, 15),

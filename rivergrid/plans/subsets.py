@@ -129,9 +129,9 @@ def variable_attributes(spark: SparkSession, folder: str) -> DataFrame:
     return attributes.variable_attributes(variables, read_table(spark, folder, "variable_attributes"))
 
 
-def output_paths(spark: SparkSession, folder: str, root: str = "cubes") -> DataFrame:
-    """Output file of each published subset and day under ``root``."""
-    return subsets.output_paths(families_by_subset(spark, folder), root)
+def output_paths(spark: SparkSession, folder: str, roots: str | dict[str, str] = "cubes") -> DataFrame:
+    """Output file of each published subset and day under one root folder, or one for each level."""
+    return subsets.output_paths(families_by_subset(spark, folder), roots)
 
 
 OUTPUT_PATHS_SQL = with_ctes(READINGS_CTE, SITE_METADATA_CTE, MEMBERSHIP_CTE, SUBSET_FAMILIES_CTE, body="""

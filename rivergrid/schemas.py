@@ -72,6 +72,7 @@ SENSOR_METADATA = "familyid string, parm_cd string, loc_web_ds string"
 TABLES = {
     "reading_arrivals": READING_ARRIVALS,
     "waterml_payloads": WATERML_PAYLOADS,
+    "audit_payloads": WATERML_PAYLOADS,
     "rdb_payloads": RDB_PAYLOADS,
     "active_sites": ACTIVE_SITES,
     "site_assets": SITE_ASSETS,
