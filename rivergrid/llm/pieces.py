@@ -215,12 +215,19 @@ def _parts(sizes: np.ndarray) -> Iterator[slice]:
 
 
 def load(docs: DataFrame, model_file: str | None = None):
-    """The tokenizer of a file, by default ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``, for all tasks.
+    """The tables of a model file, by default ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``, for all tasks."""
+    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+    return docs.sparkSession.sparkContext.broadcast(vars(PieceTokenizer(path)))
+
+
+def _with_tables(tables) -> PieceTokenizer:
+    """The tokenizer in a task.
 
     A Python worker keeps a broadcast value, and so the words it has seen, from task to task.
     """
-    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    return docs.sparkSession.sparkContext.broadcast(PieceTokenizer(path))
+    tokenizer = object.__new__(PieceTokenizer)
+    tokenizer.__dict__ = tables.value
+    return tokenizer
 
 
 def encode(docs: DataFrame, tokenizer, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -228,11 +235,12 @@ def encode(docs: DataFrame, tokenizer, id_col: str = "doc_id", text_col: str = "
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _with_tables(tokenizer)
         for batch in batches:
             size = np.diff(np.frombuffer(batch.column(1).buffers()[1], np.int32)[batch.column(1).offset:][:batch.num_rows + 1])
             for part in _parts(size):
                 rows = batch.slice(part.start, part.stop - part.start)
-                ids, count = tokenizer.value.encode(rows.column(1).to_pylist())
+                ids, count = pieces.encode(rows.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([rows.column(0), _lists(ids, count)], names=["doc_id", "ids"])
 
     return docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).cast("string").alias("text")).mapInArrow(
@@ -251,10 +259,10 @@ def decode(ids: str | Column, tokenizer) -> Column:
         count = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
         tokens = lists.flatten().to_numpy(zero_copy_only=False)
         ends = np.cumsum(count)
-        texts = []
+        texts, pieces = [], _with_tables(tokenizer)
         for part in _parts(count):
             low, high = ends[part.start] - count[part.start], ends[part.stop - 1]
-            texts += tokenizer.value.decode(tokens[low:high], count[part])
+            texts += pieces.decode(tokens[low:high], count[part])
         return pa.array(texts, pa.string())
 
     return decoded(ids)
