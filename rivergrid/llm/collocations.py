@@ -100,8 +100,9 @@ def _suffixes(docs: DataFrame, frequent, buckets: int) -> DataFrame:
         for words, code, row, lang in _words(batches):
             names = {name: i for i, name in enumerate(dict.fromkeys(lang))}
             common = pc.is_in(words, pa.array(frequent.value, words.type)).to_numpy(zero_copy_only=False)
+            strings = words.to_numpy(zero_copy_only=False)
             lang_digest, digest = (np.array([xxhash.xxh3_64_intdigest(w) for w in all_], np.uint64)
-                                   for all_ in (names, words.to_pylist()))
+                                   for all_ in (names, strings))
             at = np.flatnonzero(code > 1)
             suffix = [np.array([names[name] for name in lang], np.int32)[row[at]], code[at]]
             inside = np.ones(len(at), bool)
@@ -130,7 +131,7 @@ def _suffixes(docs: DataFrame, frequent, buckets: int) -> DataFrame:
             out = {"bucket": bucket[starts], "langs": [list(names)] * len(starts), "words": [], "codes": []}
             for part in np.split(table, starts[1:], axis=1) if len(starts) else ():
                 used, place = np.unique(part[1:-2], return_inverse=True)
-                out["words"].append(" ".join(words.take(pa.array(used)).to_pylist()))
+                out["words"].append(" ".join(strings[used]))
                 rows = np.concatenate([part[:1], place.reshape(LONGEST, -1), part[-2:]])
                 out["codes"].append(press.compress(rows.astype("<u4" if rows.max() >> 16 else "<u2").tobytes()
                                                    + (b"\4" if rows.max() >> 16 else b"\2")))
