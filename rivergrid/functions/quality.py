@@ -25,8 +25,3 @@ def mask_sentinel(value: Column) -> Column:
 def is_real(value: Column) -> Column:
     """True for a value that is neither null nor the sentinel."""
     return value.isNotNull() & ~is_sentinel(value)
-
-
-def mask_sentinel_array(values: Column) -> Column:
-    """Element-wise sentinel masking of a cube array."""
-    return F.transform(values, mask_sentinel)

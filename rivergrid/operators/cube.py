@@ -159,11 +159,6 @@ def densify(sparse: DataFrame, lengths: DataFrame) -> DataFrame:
                     _densify(F.col("cells"), F.col("times"), "validated", "int").alias("flags"))
 
 
-def series_arrays(cr: DataFrame, axis: DataFrame) -> DataFrame:
-    """Dense ``values`` and ``flags`` of every series with readings that day."""
-    return densify(series_cells(cr, axis), axis_lengths(axis))
-
-
 def cube_matrix(cr: DataFrame, axis: DataFrame | None = None) -> DataFrame:
     """``(day, familyid, paramcd, times, values, flags)`` for the full daily grid.
 
