@@ -14,15 +14,25 @@ WHITESPACE = " \t\n\x0b\x0c\r"
 ship_package_with_tasks()
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stage(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 
     Later steps then start from files that every executor can reach, however
-    often they read them and whichever executor is lost.
+    often they read them and whichever executor is lost.  With ``free_shuffles``,
+    what was shuffled to make ``df`` leaves the executors' disks at once.
     """
-    path = new_job_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_job_dir(spark, name)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, str(free_shuffles or before == "true").lower())
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def utf8(column: str) -> Column:

@@ -24,7 +24,7 @@ of a passage have the same blocks.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -93,7 +93,7 @@ class Segments:
     buffer: bytes
 
 
-def segments(units: Units, texts: list[bytes]) -> Iterator[Segments]:
+def segments(units: Units, texts: Iterable[bytes]) -> Iterator[Segments]:
     """All windows of ``texts`` in segments, a buffer of documents at a time."""
     parts, size = [], 0
     for row, text in enumerate(texts):
@@ -171,7 +171,7 @@ def _repeated_blocks(docs: DataFrame, units: Units) -> DataFrame:
                     "doc": ids[s.row[at]], "first": s.first[at], "windows": np.add.reduceat(s.windows, at)})
 
     blocks = docs.select("doc", "text").mapInArrow(find, "digest binary, doc long, first long, windows long")
-    return stage(_with_earlier(stage(blocks, "blocks")), "repeated-blocks")
+    return stage(_with_earlier(stage(blocks, "blocks")), "repeated-blocks", free_shuffles=True)
 
 
 def _with_earlier(parts: DataFrame) -> DataFrame:
@@ -197,7 +197,7 @@ def _repeated_single_windows(cuts: DataFrame, units: Units) -> DataFrame:
 
     windows = cuts.select("doc", "first", "segment").mapInArrow(
         find, "digest binary, doc long, first long, windows long")
-    return _with_earlier(stage(windows, "single-windows"))
+    return _with_earlier(stage(windows, "single-windows", free_shuffles=True))
 
 
 def _short(keys: np.ndarray) -> np.ndarray:
@@ -205,6 +205,11 @@ def _short(keys: np.ndarray) -> np.ndarray:
     return ((keys.view(np.uint64) * SPREAD) >> np.uint64(32)).astype(np.uint32)
 
 
+def _in_row(row: np.ndarray, value: np.ndarray | int) -> np.ndarray:
+    """One number for a row of a batch and a number below 2^40, in the order of both."""
+    return (row.astype(np.int64) << 40) + value
+
+
 def _several(key: np.ndarray, block: np.ndarray) -> np.ndarray:
     """Which entries have a key that occurs in different blocks; keys are in order."""
     if not len(key):
@@ -295,27 +300,35 @@ def repeated_windows(docs: DataFrame, units: Units, match: Matcher) -> DataFrame
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdDecompressor()
         for batch in batches:
-            for i in range(batch.num_rows):
-                keys = np.frombuffer(b"".join(batch.column(2)[i].as_py()), np.uint32)
-                known = batch.column(3)[i].values
-                low, count = (known.field(c).to_numpy() for c in (0, 1)) if known else (np.zeros(1, int),) * 2
-                for s in segments(units, [press.decompress(batch.column(1)[i].as_py())]):
-                    near = np.maximum(np.searchsorted(low, s.first, "right") - 1, 0)
-                    new = (s.first < low[near]) | (s.first >= low[near] + count[near])
-                    at = np.flatnonzero(new & np.isin(_short(s.key), keys))
-                    yield pa.RecordBatch.from_pydict({
-                        "doc": pa.array([batch.column(0)[i].as_py()] * len(at), pa.int64()),
-                        "first": pa.array(s.first[at], pa.int64()), "key": pa.array(s.key[at]),
-                        "anchor": pa.array(s.anchor[at], pa.int64()),
-                        "segment": pa.array([s.buffer[a:b] for a, b in zip(s.start[at], s.end[at])], pa.binary())})
+            ids = batch.column(0).to_numpy()
+            keys = [np.frombuffer(b"".join(k), np.uint32) for k in batch.column(2).to_pylist()]
+            row = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+            wanted = np.sort(_in_row(row, np.concatenate([*keys, np.zeros(0, np.uint32)])))
+            known = batch.column(3)
+            blocks = known.flatten()
+            row = np.repeat(np.arange(len(ids)), known.value_lengths().fill_null(0).to_numpy())
+            # An empty block before all others.
+            low = np.append(-1, _in_row(row, blocks.field(0).to_numpy()))
+            high = np.append(-1, low[1:] + blocks.field(1).to_numpy())
+            for s in segments(units, (press.decompress(t.as_py()) for t in batch.column(1))):
+                place = _in_row(s.row, s.first)
+                near = wanted[slice(*np.searchsorted(wanted, _in_row(s.row[[0, -1]] + [0, 1], 0)))]
+                key = _in_row(s.row, _short(s.key))
+                found = np.append(near, -1)[np.searchsorted(near, key)] == key
+                at = np.flatnonzero(found & (place >= high[np.searchsorted(low, place, "right") - 1]))
+                yield pa.RecordBatch.from_pydict({
+                    "doc": pa.array(ids[s.row[at]]),
+                    "first": pa.array(s.first[at], pa.int64()), "key": pa.array(s.key[at]),
+                    "anchor": pa.array(s.anchor[at], pa.int64()),
+                    "segment": pa.array([s.buffer[a:b] for a, b in zip(s.start[at], s.end[at])], pa.binary())})
 
     cuts = stage(_packed(docs).join(shared.join(known, "doc", "left"), "doc")
                  .select("doc", "packed", "keys", "known")
                  .mapInArrow(cut, "doc long, first long, key long, anchor long, segment binary")
-                 .withColumn("id", F.xxhash64("segment")), "segments")
+                 .withColumn("id", F.xxhash64("segment")), "segments", free_shuffles=True)
     distinct = stage(cuts.groupBy("key", "id").agg(
         F.min("doc").alias("doc"), F.max("doc").alias("last"), F.first("anchor").alias("anchor"),
-        F.first("segment").alias("segment")), "distinct-segments")
+        F.first("segment").alias("segment")), "distinct-segments", free_shuffles=True)
     # Both ways give the same answers, so an estimate of the number of segments is enough to choose one.
     frequent = stage(distinct.where(F.pmod("id", F.lit(COUNTED)) == 0).groupBy("key").count()
                      .where(F.col("count") > SEGMENTS_PER_ANCHOR // COUNTED).select("key"), "frequent-anchors")
@@ -341,7 +354,7 @@ def repeated_windows(docs: DataFrame, units: Units, match: Matcher) -> DataFrame
 
     answers = stage(distinct.select("key", "id", "doc", "last", "anchor", "segment").repartition(size // BYTES_PER_TASK + 1, "key")
                     .sortWithinPartitions("key").mapInArrow(answer, "key long, id long, least long, windows long, runs array<long>"),
-                    "answers")
+                    "answers", free_shuffles=True)
     found = cuts.select("doc", "first", "key", "id").join(answers, ["key", "id"]).where("least < doc")
     return (found.select("doc", "first", "windows", "runs")
             .unionByName(blocks.select("doc", "first", "windows", F.array(F.lit(0).cast("long"), "least").alias("runs")))
