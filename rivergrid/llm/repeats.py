@@ -391,6 +391,20 @@ def _answers(held: list[pa.RecordBatch], units: Units, match: Matcher) -> pa.Rec
         pa.schema([(c, pa.int64()) for c in ("key", "id", "least", "windows")] + [("runs", pa.list_(pa.int64()))]))
 
 
+def _repeated_units(ids: np.ndarray, found: pa.ListArray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, first units and ends of what earlier documents have, in the order of rows."""
+    segment = found.flatten()
+    first, windows = (segment.field(c).to_numpy() for c in (0, 1))
+    row = np.repeat(np.arange(len(ids)), found.value_lengths().fill_null(0).to_numpy())
+    count = segment.field(2).value_lengths().to_numpy() // 2
+    start, least = segment.field(2).flatten().to_numpy().reshape(-1, 2).T
+    end = np.append(start[1:], 0)[:len(start)]
+    end[np.cumsum(count) - 1] = windows  # of each segment's last run
+    row, first = np.repeat(row, count), np.repeat(first, count)
+    old = least < ids[row]
+    return row[old], (first + start)[old], (first + end)[old] + window - 1
+
+
 def remove_repeats(docs: DataFrame, units: Units, match: Matcher, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Every document without the units that a repeated window covers.
@@ -406,16 +420,12 @@ def remove_repeats(docs: DataFrame, units: Units, match: Matcher, id_col: str =
         press = zstandard.ZstdDecompressor()
         for batch in batches:
             out = {"doc_id": [], "n_units": [], "n_removed": [], "spans": [], "kept": []}
-            for doc, packed, segs in zip(*(c.to_pylist() for c in batch.columns)):
-                text = press.decompress(packed)
+            row, low, high = _repeated_units(batch.column(0).fill_null(0).to_numpy(), batch.column(2), units.window)
+            bounds = np.searchsorted(row, np.arange(batch.num_rows + 1))
+            for doc, packed, a, b in zip(batch.column(0).to_pylist(), batch.column(1), bounds, bounds[1:]):
+                text = press.decompress(packed.as_py())
                 text = text.split() if units.words else text
-                change = np.zeros(len(text) + 1, np.int32)
-                for s in segs or ():
-                    runs = np.array(s["runs"]).reshape(-1, 2)
-                    ends = np.append(runs[1:, 0], s["windows"])
-                    old = runs[:, 1] < doc
-                    np.add.at(change, s["first"] + runs[old, 0], 1)
-                    np.add.at(change, s["first"] + ends[old] - 1 + units.window, -1)
+                change = np.bincount(low[a:b], minlength=len(text) + 1) - np.bincount(high[a:b], minlength=len(text) + 1)
                 gone = np.append(np.cumsum(change[:-1]) > 0, False)
                 edge = np.flatnonzero(np.diff(np.append(False, gone).astype(np.int8)))
                 spans = edge.reshape(-1, 2).tolist()
