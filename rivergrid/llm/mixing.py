@@ -50,19 +50,24 @@ def water_fill(sizes: Sequence[float], weights: Sequence[float], total: float,
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
                 max_epochs: float = MAX_EPOCHS, seed: int = 17, id_col: str = "doc_id",
-                source_col: str = "source", text_col: str = "text") -> DataFrame:
+                source_col: str = "source", text_col: str = "text", keep_rows: bool = False) -> DataFrame:
     """How many words the mix takes of each document.
 
     Sources in the order of their names' code points, null last, have
     ``weights``, repeated as often as needed.  Sizes are words; a null text
     has none.  One row per source is held by the driver.  Returns ``doc_id``,
-    ``size``, ``source_size``, ``target`` (of the source) and ``taken``.  The
-    same rows and seed always give the same result.
+    ``size``, ``source_size``, ``target`` (of the source) and ``taken``, and with
+    ``keep_rows`` also ``row``, the document itself.  The same rows and seed
+    always give the same result.  Ids may be null or repeated: each row counts.
     """
     spark = docs.sparkSession
+    kept = ["row"] if keep_rows else []
+    # Rows without an id are drawn by their text.
+    drawn_by = F.when(F.col(id_col).isNull(), F.xxhash64(F.lit(seed), F.col(text_col))).otherwise(
+        F.xxhash64(F.lit(seed), F.col(id_col)))
     sized = stage(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
-        word_count(text_col).alias("size"), F.xxhash64(F.lit(seed), F.col(id_col)).alias("draw"),
+        word_count(text_col).alias("size"), drawn_by.alias("draw"), *(F.struct("*").alias(c) for c in kept),
     ), "document-sizes")
     sums = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
     sources = sorted(sums.collect(), key=lambda r: (r["source"] is None, r["source"] or ""))
@@ -97,27 +102,24 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
         "more", F.when(F.col("bucket") < F.col("last"), F.col("size")).otherwise(0))
     return others.unionByName(last).select(
         "doc_id", "size", "source_size", "target",
-        (F.col("whole") * F.col("size") + F.col("more")).alias("taken"))
+        (F.col("whole") * F.col("size") + F.col("more")).alias("taken"), *kept)
 
 
 def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, each as often as :func:`mix_sources` takes it.
 
     Keeps the columns of ``docs``.  A document taken in part appears with its
-    first words.  ``options`` are those of :func:`mix_sources`.  Ids must be
-    unique; a null id or an empty text takes no part.
+    first words.  ``options`` are those of :func:`mix_sources`.  A text without
+    words takes no part.
     """
-    id_col, text_col = options.get("id_col", "doc_id"), options.get("text_col", "text")
+    text_col = options.get("text_col", "text")
 
     @F.arrow_udf("string")
     def first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
         return pa.array([b" ".join(t.split()[:n]).decode() for t, n in
                          zip(texts.to_pylist(), counts.to_pylist())], pa.string())
 
-    taken = mix_sources(docs, **options).where("taken > 0").select(
-        F.col("doc_id").alias("id"), "size", "taken")
-    rows = (docs.select(F.struct("*").alias("row"), F.col(id_col).alias("key"))
-            .join(taken, F.col("key") == F.col("id")))
+    rows = mix_sources(docs, keep_rows=True, **options).where("taken > 0")
     text = F.col("row").getField(text_col)
     whole = rows.where("taken >= size").withColumn(
         "copy", F.explode(F.sequence(F.lit(1).cast("long"), F.expr("taken div size")))).select("row.*")

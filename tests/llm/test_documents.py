@@ -323,3 +323,16 @@ def test_ordinary_dictionary_learns_from_all_ids(spark, monkeypatch):
     docs = spark.createDataFrame([(i, "early" if i < 200 else "late") for i in range(400)], "doc_id long, text string")
     toxicity.train(docs, docs.select("doc_id", F.lit(0).alias("toxic")), F.lit(True))
     assert len(seen) == 400 and 60 < seen[:200].count(b"late") < 140
+
+
+def test_mix_takes_rows_without_id_and_with_the_same_id(spark):
+    rows = [(None if i % 3 == 0 else i // 4, " ".join([f"w{i}"] * (i % 9)), "ab"[i % 5 == 0]) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    mixed = mixing.repeat_documents(docs)
+    assert mixed.columns == docs.columns
+    taken, texts = defaultdict(int), {(r[0], r[2], r[1].split(" ")[0]) for r in rows}
+    for doc, text, source in mixed.collect():
+        taken[source] += len(text.split())
+        assert (doc, source, text.split(" ")[0]) in texts
+    sizes = [sum(len(r[1].split()) for r in rows if r[2] == s) for s in "ab"]
+    assert [taken[s] for s in "ab"] == [round(t) for t in mixing.water_fill(sizes, mixing.WEIGHTS, sum(sizes))]
