@@ -25,3 +25,8 @@ def mask_sentinel(value: Column) -> Column:
 def is_real(value: Column) -> Column:
     """True for a value that is neither null nor the sentinel."""
     return value.isNotNull() & ~is_sentinel(value)
+
+
+def is_finite(value: Column) -> Column:
+    """True for a real value that is neither NaN nor infinite."""
+    return F.coalesce(is_real(value) & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), F.lit(False))

@@ -144,3 +144,24 @@ def seeded_sample(df: DataFrame, key: str, n: int, seed: str, rank_col: str = "r
     top = cand.withColumn("_d", digest).orderBy("_d", F.col(key)).limit(n)
     w = Window.orderBy("_d", F.col(key))
     return top.select(key, F.row_number().over(w).cast("int").alias(rank_col))
+
+
+def refreshed_rows(stored: DataFrame, harvested: DataFrame, answered: DataFrame, key: str) -> DataFrame:
+    """``stored`` with everything that was asked for and answered replaced by ``harvested``.
+
+    ``answered`` lists the values of ``key`` covered by usable responses.
+    Stored rows of other values stay, so a failed request loses nothing.
+    ``kept`` marks them.
+    """
+    kept = stored.join(answered.select(key).distinct(), key, "left_anti").select(*stored.columns)
+    return (kept.withColumn("kept", F.lit(True))
+            .unionByName(harvested.select(*stored.columns).withColumn("kept", F.lit(False))).distinct())
+
+
+def refreshed_sensors(assets: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each sensor of a refreshed catalog, if only stored rows have it, and if its site is in the inventory."""
+    sensors = (assets.groupBy("agency_cd", "site_no", "parm_cd", "dd_nu").agg(F.bool_and("kept").alias("kept"))).alias("a")
+    listed = sites.select("agency_cd", "site_no").distinct().withColumn("listed", F.lit(True)).alias("s")
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"s.{c}")) for c in ("agency_cd", "site_no")]
+    return sensors.join(listed, same[0] & same[1], "left").select(
+        "a.*", F.coalesce("listed", F.lit(False)).alias("in_inventory"))

@@ -15,7 +15,7 @@ rows; the stored table keeps the order of the first and last arrival
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivergrid.functions.quality import validated_flag
@@ -108,3 +108,27 @@ def revision_report(arrivals: DataFrame, offset: str = DEFAULT_OFFSET,
                  F.count_if(~first_ok & last_ok).alias("promoted"),
                  F.count_if(first_ok & ~last_ok).alias("demoted"),
                  F.count_if((F.col("n") > 1) & same_value & same_flags).alias("unchanged_repeats")))
+
+
+def observation_history(arrivals: DataFrame) -> DataFrame:
+    """Every version of every reading, with the arrivals (``ingest_seq``) between which it was current.
+
+    An arrival opens a new version if its value or approval differs from the
+    arrival before it.  ``to_seq`` is null for the current version.
+    """
+    own = Window.partitionBy(*KEY).orderBy("ingest_seq")
+    state = F.struct("value", "validated")
+    before = F.lag(state).over(own)
+    opened = (arrivals.where(F.col("ts").isNotNull() & F.col("seriesid").isNotNull())
+              .withColumn("validated", validated_flag(F.col("qualifiers")))
+              .select(*KEY, F.first("familyid").over(own).alias("familyid"), F.first("paramcd").over(own).alias("paramcd"),
+                      "value", "validated", "imported", "ingest_seq", (~before.eqNullSafe(state)).alias("_opens"))
+              .where("_opens"))
+    return opened.select(*KEY, F.row_number().over(own).cast("int").alias("version"), "familyid", "paramcd", "value",
+                         "validated", "imported", F.col("ingest_seq").alias("from_seq"),
+                         F.lead("ingest_seq").over(own).alias("to_seq"))
+
+
+def readings_as_of(history: DataFrame, seq: int) -> DataFrame:
+    """The version of each reading that was current once arrival ``seq`` was stored."""
+    return history.where((F.col("from_seq") <= seq) & (F.col("to_seq").isNull() | (F.col("to_seq") > seq)))

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from rivergrid.functions.ids import site_of_family
 from rivergrid.functions.naming import output_path
-from rivergrid.functions.times import local_day
+from rivergrid.functions.times import local_day, url_param
 from rivergrid.operators import attributes, cube, subsets, upsert
-from rivergrid.operators.dimensions import seeded_sample, sensor_metadata, site_batches, site_metadata
+from rivergrid.operators.dimensions import (refreshed_rows, refreshed_sensors, seeded_sample, sensor_metadata,
+                                            site_batches, site_metadata)
 from rivergrid.operators.inventory import parameter_frequency
 from rivergrid.plans.dimensions import param_codes_load
 from rivergrid.plans.ingest import rdb_asset_scan, rdb_site_scan
@@ -327,6 +328,31 @@ def build_dimensions(spark: SparkSession, folder: str, root: str | None = None)
     return out
 
 
+def refresh_dimensions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Refresh the stored inventory and catalog from a new harvest; return the sensors of the new catalog.
+
+    Stored rows are replaced only where a request was answered: per area for
+    the inventory, per site for the catalog.  Writes both tables, the site and
+    sensor metadata made from them, and ``root/failed_requests``.
+    """
+    root = _root(spark, root, "refresh_dimensions")
+    payloads = read_table(spark, folder, "rdb_payloads")
+    usable = F.coalesce((F.col("http_status") == 200) & F.col("body").isNotNull(), F.lit(False))
+    answered = payloads.where(usable)
+    areas = answered.where("kind = 'sites'").select(F.col("area_cd").alias("state_cd"))
+    asked = answered.where("kind = 'assets'").select(F.explode(F.split(url_param(F.col("url"), "sites"), ",")).alias("site_no"))
+    refreshed_rows(read_table(spark, folder, "active_sites"), rdb_site_scan(spark, folder), areas,
+                   "state_cd").write.mode("overwrite").parquet(f"{root}/active_sites")
+    refreshed_rows(read_table(spark, folder, "site_assets"), rdb_asset_scan(spark, folder), asked,
+                   "site_no").write.mode("overwrite").parquet(f"{root}/site_assets")
+    sites, assets = (spark.read.parquet(f"{root}/{name}") for name in ("active_sites", "site_assets"))
+    site_metadata(assets, sites).write.mode("overwrite").parquet(f"{root}/site_metadata")
+    sensor_metadata(assets.drop("kept").distinct()).write.mode("overwrite").parquet(f"{root}/sensor_metadata")
+    (payloads.where(~usable).select("request_id", "kind", "url", "http_status")
+     .write.mode("overwrite").parquet(f"{root}/failed_requests"))
+    return refreshed_sensors(assets, sites)
+
+
 def parameter_frequency_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Sensors per known parameter code, saved as a CSV report and returned."""
     root = _root(spark, root, "parameter_frequency")

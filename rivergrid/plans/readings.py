@@ -11,7 +11,7 @@ from rivergrid.functions.quality import is_real, mask_sentinel, validated_flag
 from rivergrid.functions.times import day_start, local_day, wall_clock
 from rivergrid.operators import upsert
 from rivergrid.plans.sql_common import UPSERTED_CTE, with_ctes
-from rivergrid.settings import DEFAULT_OFFSET
+from rivergrid.settings import DEFAULT_OFFSET, new_job_dir
 from rivergrid.sources.tables import read_table
 
 
@@ -19,6 +19,17 @@ def upserted(spark: SparkSession, folder: str) -> DataFrame:
     return upsert.upsert_observations(read_table(spark, folder, "reading_arrivals"))
 
 
+def merged_once(spark: SparkSession, folder: str, offset: str = DEFAULT_OFFSET) -> DataFrame:
+    """Current readings with their local day, merged once into a table of the job.
+
+    For queries that read them in several branches, each of which would
+    otherwise scan and merge all arrivals again.
+    """
+    path = new_job_dir(spark, "readings")
+    upsert.with_day(upserted(spark, folder), offset).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def upsert_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Current version of every reading key after all arrivals."""
     return upserted(spark, folder)

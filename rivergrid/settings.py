@@ -15,8 +15,10 @@ STAT_CD = "00011"
 # The network's fixed local clock, without daylight saving.
 DEFAULT_OFFSET = "-06:00"
 
-# Parameter codes harvested by default: discharge and gage height.
-DEFAULT_PARAMS = ("00060", "00065")
+# Parameter codes of discharge and gage height, which are harvested by default.
+FLOW = "00060"
+STAGE = "00065"
+DEFAULT_PARAMS = (FLOW, STAGE)
 
 # Hydrologic region groups keyed by the two-digit watershed prefix:
 # prefix -> (region number, region name).
