@@ -30,7 +30,7 @@ from rivergrid.functions.naming import variable_name
 from rivergrid.functions.quality import is_real
 from rivergrid.functions.times import epoch_seconds, local_day
 from rivergrid.operators.dimensions import SITE_METADATA_COLUMNS
-from rivergrid.settings import DEFAULT_OFFSET, MAX_AXIS_PER_DAY
+from rivergrid.settings import DEFAULT_OFFSET
 
 SERIES_KEY = ["day", "familyid", "paramcd"]
 
@@ -169,25 +169,26 @@ def cube_matrix(cr: DataFrame, axis: DataFrame | None = None) -> DataFrame:
     return densify(spread(grid_cells(cr, axis), *SERIES_KEY), axis_lengths(axis))
 
 
-# A day's axis array holds at most MAX_AXIS_PER_DAY longs; the axes of up to
-# this many bytes (about 97 days at the worst case) are broadcast.
-AXIS_BROADCAST_BYTES = 64 << 20
+# Parts into which a day's series are dealt before they are expanded.
+DAY_PARTS = 16
 
 
-def with_axis_arrays(df: DataFrame, axis: DataFrame, max_days: int | None = None) -> DataFrame:
-    """Attach each day's ``times`` and ``axis`` array to the rows of that day.
+def with_axis_arrays(df: DataFrame, axis: DataFrame) -> DataFrame:
+    """Attach each day's ``times`` and ``axis`` array to the sparse rows of that day.
 
-    The axes are broadcast only when ``max_days`` (an upper bound on the
-    number of days) proves them small; otherwise the join is left to
-    Catalyst and adaptive execution.
+    The join is on the day and a part of its series, so that one day's rows
+    are expanded by several tasks.  Each part gets a copy of the day's axis,
+    which has at most one entry per second.
     """
-    axes = axis_arrays(axis)
-    if max_days is not None and max_days * MAX_AXIS_PER_DAY * 8 <= AXIS_BROADCAST_BYTES:
-        axes = F.broadcast(axes)
-    return df.join(axes, "day")
+    n = shuffle_partitions(df)
+    part = F.pmod(F.xxhash64("familyid", "paramcd"), F.lit(DAY_PARTS)).cast("int")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(DAY_PARTS - 1)))
+    rows = df.withColumn("_part", part).repartition(n, "day", "_part")
+    axes = axis_arrays(axis).withColumn("_part", parts).repartition(n, "day", "_part")
+    return rows.join(axes, ["day", "_part"]).drop("_part")
 
 
-def padded_readings(sparse: DataFrame, axis: DataFrame, carry=(), max_days: int | None = None) -> DataFrame:
+def padded_readings(sparse: DataFrame, axis: DataFrame, carry=()) -> DataFrame:
     """The dense grid as long rows: one per day, family, parameter and axis time.
 
     ``sparse`` holds the grid's sparse ``cells`` (``grid_cells``).  The dense
@@ -195,7 +196,7 @@ def padded_readings(sparse: DataFrame, axis: DataFrame, carry=(), max_days: int
     the task that holds the series; they are never shuffled.  Columns named
     in ``carry`` are passed through unchanged.
     """
-    j = with_axis_arrays(spread(sparse, *SERIES_KEY), axis, max_days)
+    j = with_axis_arrays(sparse, axis)
     z = F.arrays_zip(F.col("axis").alias("time"),
                      _densify(F.col("cells"), F.col("times"), "value", "double").alias("value"),
                      _densify(F.col("cells"), F.col("times"), "validated", "int").alias("validated"))

@@ -71,6 +71,15 @@ def upsert_observations(arrivals: DataFrame, order: Column | None = None) -> Dat
     return merge_versions(as_versions(arrivals, order)).select(*OBSERVATION_COLUMNS)
 
 
+def current_readings(arrivals: DataFrame) -> DataFrame:
+    """``upsert_observations`` without the load times, for less data in the merge."""
+    order = F.col("ingest_seq")
+    merged = as_versions(arrivals, order).groupBy(*KEY).agg(
+        F.max_by(F.struct("value", "validated"), "last_key").alias("l"),
+        F.min_by(F.struct("familyid", "paramcd"), "first_key").alias("f"))
+    return merged.select(*KEY, "f.familyid", "f.paramcd", "l.value", "l.validated")
+
+
 def with_day(readings: DataFrame, offset: str = DEFAULT_OFFSET) -> DataFrame:
     """Readings tagged with their local calendar day at a fixed offset."""
     return readings.withColumn("day", local_day(F.col("ts"), offset))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rivergrid.functions.times import epoch_to_iso
 from rivergrid.operators import cube
 from rivergrid.operators.dimensions import sensor_metadata, site_metadata
-from rivergrid.plans.readings import upserted
+from rivergrid.plans.readings import merged_once, upserted
 from rivergrid.plans.sql_common import READINGS_CTE, SITE_METADATA_CTE, with_ctes
 from rivergrid.settings import DEFAULT_OFFSET
 from rivergrid.sources.tables import read_table
@@ -19,15 +19,9 @@ def readings(spark: SparkSession, folder: str, offset: str = DEFAULT_OFFSET) ->
     return cube.cube_readings(upserted(spark, folder), offset)
 
 
-def day_bound(spark: SparkSession, folder: str, offset: str = DEFAULT_OFFSET) -> int:
-    """An upper bound on the number of days with readings: local days of all arrival times.
-
-    A one-column scan with partial aggregation; the result is a handful of
-    dates whatever the volume.
-    """
-    from rivergrid.functions.times import local_day
-    arrivals = read_table(spark, folder, "reading_arrivals")
-    return arrivals.select(local_day(F.col("ts"), offset).alias("day")).distinct().count()
+def readings_once(spark: SparkSession, folder: str, offset: str = DEFAULT_OFFSET) -> DataFrame:
+    """The same, merged once for queries that use them for the axis, the grid and the cells."""
+    return cube.cube_readings(merged_once(spark, folder, offset), offset)
 
 
 def site_meta(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +59,7 @@ FROM axis""")
 
 def cube_variables(spark: SparkSession, folder: str) -> DataFrame:
     """Variable names of each day's cube."""
-    return cube.cube_variables(readings(spark, folder))
+    return cube.cube_variables(readings_once(spark, folder))
 
 
 CUBE_VARIABLES_SQL = with_ctes(READINGS_CTE, body="""
@@ -81,9 +75,9 @@ FROM (SELECT DISTINCT day, paramcd FROM readings), (SELECT unnest(['_value', '_v
 
 def padded_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The dense family x time x parameter grid of each day as long rows."""
-    cr = readings(spark, folder)
+    cr = readings_once(spark, folder)
     axis = cube.time_axis(cr)
-    return cube.padded_readings(cube.grid_cells(cr, axis), axis, max_days=day_bound(spark, folder))
+    return cube.padded_readings(cube.grid_cells(cr, axis), axis)
 
 
 PADDED_READINGS_SQL = with_ctes(READINGS_CTE, body="SELECT * FROM padded")
@@ -93,11 +87,10 @@ def padded_region_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Dense daily readings of every sensor in a hydrologic region group."""
     regions = (site_meta(spark, folder).where(F.col("nfie_hydro_region_num").isNotNull())
                .select("familyid", "nfie_hydro_region_num", "nfie_hydro_region_name"))
-    cr = readings(spark, folder)
+    cr = readings_once(spark, folder)
     axis = cube.time_axis(cr)
     sparse = cube.grid_cells(cr, axis).join(regions, "familyid")
-    return cube.padded_readings(sparse, axis, carry=("nfie_hydro_region_num", "nfie_hydro_region_name"),
-                                max_days=day_bound(spark, folder))
+    return cube.padded_readings(sparse, axis, carry=("nfie_hydro_region_num", "nfie_hydro_region_name"))
 
 
 PADDED_REGION_READINGS_SQL = with_ctes(READINGS_CTE, SITE_METADATA_CTE, body="""
@@ -109,7 +102,7 @@ WHERE m.nfie_hydro_region_num IS NOT NULL""")
 
 def value_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """One array of values per day, family and parameter, aligned to the axis."""
-    return cube.cube_matrix(readings(spark, folder)).select("day", "familyid", "paramcd", "values")
+    return cube.cube_matrix(readings_once(spark, folder)).select("day", "familyid", "paramcd", "values")
 
 
 VALUE_MATRIX_SQL = with_ctes(READINGS_CTE, body="""
@@ -119,7 +112,7 @@ GROUP BY day, familyid, paramcd""")
 
 def validated_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """One array of approval flags per day, family and parameter."""
-    return cube.cube_matrix(readings(spark, folder)).select("day", "familyid", "paramcd", "flags")
+    return cube.cube_matrix(readings_once(spark, folder)).select("day", "familyid", "paramcd", "flags")
 
 
 VALIDATED_MATRIX_SQL = with_ctes(READINGS_CTE, body="""
@@ -130,7 +123,7 @@ GROUP BY day, familyid, paramcd""")
 def sensor_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor location text of every series of each day's grid."""
     sensors = sensor_metadata(read_table(spark, folder, "site_assets"))
-    return cube.sensor_descriptions(cube.cube_grid(readings(spark, folder)), sensors)
+    return cube.sensor_descriptions(cube.cube_grid(readings_once(spark, folder)), sensors)
 
 
 SENSOR_DESCRIPTIONS_SQL = with_ctes(READINGS_CTE, SITE_METADATA_CTE, body="""
@@ -181,7 +174,7 @@ WHERE rank <= 10""")
 
 def day_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and series, the share of the day's axis instants holding a reading."""
-    cr = readings(spark, folder)
+    cr = readings_once(spark, folder)
     return cube.day_completeness(cr, cube.time_axis(cr))
 
 

@@ -20,13 +20,14 @@ def upserted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merged_once(spark: SparkSession, folder: str, offset: str = DEFAULT_OFFSET) -> DataFrame:
-    """Current readings with their local day, merged once into a table of the job.
+    """Current readings with their local day but no load times, merged once into a table of the job.
 
     For queries that read them in several branches, each of which would
     otherwise scan and merge all arrivals again.
     """
     path = new_job_dir(spark, "readings")
-    upsert.with_day(upserted(spark, folder), offset).write.parquet(path)
+    current = upsert.current_readings(read_table(spark, folder, "reading_arrivals"))
+    upsert.with_day(current, offset).write.parquet(path)
     return spark.read.parquet(path)
 
 

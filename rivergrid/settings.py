@@ -46,9 +46,6 @@ HYDRO_REGIONS = {
 # Subset levels published each day, in publication order.
 SUBSET_LEVELS = ("national", "huc_l1", "huc_l2", "huc_l3", "huc_l4", "nfie_hydro")
 
-# The longest possible time axis of one day: one instant per second.
-MAX_AXIS_PER_DAY = 86_401
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared scratch folder (``spark.checkpoint.dir``)."""

@@ -1,7 +1,11 @@
 """Cube queries against their reference SQL on the small and the dirty tables."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from rivergrid.operators import cube as operators
 from rivergrid.plans import cube, readings
 from tests.conftest import assert_same, data_dir, duck
 
@@ -33,3 +37,18 @@ CASES = [
 def test_query_matches_sql(spark, folder, query, sql):
     path = data_dir(folder)
     assert_same(query(spark, path), duck(path), sql)
+
+
+def test_padded_readings_of_many_days(spark):
+    # made-up readings: two sensors, 130 days, the second one silent on every third day
+    start = dt.date(2031, 1, 1)
+    rows = [(start + dt.timedelta(days=d), f"f{s}", "p", 86_400 * d + 60 * s, float(d + s), s)
+            for d in range(130) for s in (1, 2) if s == 1 or d % 3]
+    cr = spark.createDataFrame(rows, "day date, familyid string, paramcd string, time long, value double, validated int")
+    cr = cr.withColumn("ts", F.timestamp_seconds("time"))
+    axis = operators.time_axis(cr)
+    got = {(r.day, r.familyid, r.time): (r.value, r.validated)
+           for r in operators.padded_readings(operators.grid_cells(cr, axis), axis).collect()}
+    known = {(day, family, time): (value, ok) for day, family, _, time, value, ok in rows}
+    grid = {(a[0], b[1], a[3]) for a in rows for b in rows if a[0] == b[0]}
+    assert got == {cell: known.get(cell, (None, None)) for cell in grid}
