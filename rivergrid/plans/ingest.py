@@ -101,13 +101,9 @@ def request_plan(spark: SparkSession, folder: str, first: _dt.date = _dt.date(20
     return fetch.request_plan(batches, first, last, base_url)
 
 
-def fetch_with_retry(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetch results of every landed request, re-derived with the retry policy.
+def retry_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which requests were fetched by the retry rules, and which rules the others broke.
 
-    Without network access the landed attempts stand in for the service;
-    ``rivergrid.sources.fetch.fetch_with_retry`` performs live fetches with
-    any transport.
+    ``rivergrid.sources.fetch.fetch_with_retry`` does the fetching.
     """
-    landed = read_table(spark, folder, "waterml_payloads")
-    requests = landed.select("request_id", "url").dropDuplicates(["request_id"])
-    return fetch.replay_fetch(requests, landed)
+    return fetch.retry_report(read_table(spark, folder, "waterml_payloads"))

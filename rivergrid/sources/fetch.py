@@ -97,22 +97,27 @@ def fetch_with_retry(requests: DataFrame, transport: Transport, max_attempts: in
     return src.mapInPandas(run, FETCH_SCHEMA)
 
 
-def replay_fetch(requests: DataFrame, landed: DataFrame, max_attempts: int = 5) -> DataFrame:
-    """The retry policy applied to responses already landed for each request.
+def retry_report(landed: DataFrame, max_attempts: int = 5, pause_s: float = 1.0) -> DataFrame:
+    """Per landed request: its attempts, if one succeeded, and which retry rules were ``broken``.
 
-    Keeps, per request, the attempts up to and including the first success,
-    at most ``max_attempts``; a request with no landed attempt gives one row
-    with a null status.  Used to re-derive fetch results without a network.
+    The rules are those of ``fetch_with_retry``: attempts are numbered without
+    gaps, pause in between, end with the first success, and go on until then
+    up to ``max_attempts``.  Bodies are not moved, and copied rows count once.
     """
-    att = (landed.select("request_id", "attempt", "url", "fetched_at", "http_status", "body")
-           .dropDuplicates(["request_id", "attempt"]))
-    ok = (F.col("http_status") == 200) & F.col("body").isNotNull()
-    first_ok = F.min(F.when(ok, F.col("attempt"))).over(Window.partitionBy("request_id"))
-    kept = (att.withColumn("_first_ok", first_ok)
-            .where((F.col("attempt") <= F.coalesce("_first_ok", F.lit(max_attempts)))
-                   & (F.col("attempt") <= max_attempts))
-            .drop("_first_ok", "url"))
-    reqs = requests.select("request_id", "url")
-    return (reqs.join(kept, "request_id", "left")
-            .withColumn("error", F.when(F.col("attempt").isNull(), F.lit("no landed response")))
-            .select("request_id", "attempt", "url", "fetched_at", "http_status", "body", "error"))
+    ok = F.coalesce((F.col("http_status") == 200) & F.col("body").isNotNull(), F.lit(False))
+    tries = (landed.select("request_id", "attempt", "url", "fetched_at", ok.alias("ok"))
+             .groupBy("request_id", "attempt").agg(F.min("url").alias("url"), F.min("fetched_at").alias("at"),
+                                                   F.bool_or("ok").alias("ok")))
+    earlier = F.lag("at").over(Window.partitionBy("request_id").orderBy("attempt"))
+    hasty = F.unix_micros("at") - F.unix_micros(earlier) < int(pause_s * 1_000_000)
+    requests = tries.withColumn("hasty", F.coalesce(hasty, F.lit(False))).groupBy("request_id").agg(
+        F.min("url").alias("url"), F.count(F.lit(1)).alias("attempts"), F.max("attempt").alias("last"),
+        F.bool_or("ok").alias("succeeded"), F.min(F.when(F.col("ok"), F.col("attempt"))).alias("success"),
+        F.bool_or("hasty").alias("hasty"))
+    rules = {"attempt missing": F.col("attempts") != F.col("last"),
+             "no pause": F.col("hasty"),
+             "went on after success": F.col("last") > F.col("success"),
+             "gave up early": ~F.col("succeeded") & (F.col("last") < max_attempts),
+             "too many attempts": F.col("last") > max_attempts}
+    broken = F.array_compact(F.array(*[F.when(broke, F.lit(rule)) for rule, broke in rules.items()]))
+    return requests.select("request_id", "url", "attempts", "succeeded", broken.alias("broken"))

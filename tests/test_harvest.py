@@ -3,10 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from rivergrid.operators import harvest as ops
 from rivergrid.plans import harvest, readings
-from rivergrid.sources import waterml
+from rivergrid.sources import fetch, waterml
 from tests.conftest import assert_same, data_dir, duck
 
 
@@ -56,3 +57,15 @@ def test_inventory_requests(spark):
     assert len(set(sites)) == len(sites) == sum(r.site_count or 0 for r in rows)
     assert all((r.area_cd or r.sites) in r.url for r in rows)
     assert rows == harvest.inventory_requests(spark, path).collect()
+
+
+def test_retry_report_names_broken_rules(spark):
+    # made-up attempts: (request, attempt, second, status)
+    tries = ([(1, 1, 0, 500), (1, 2, 1, 200), (1, 2, 1, 200)] + [(2, a, 2 * a, None) for a in range(1, 6)]
+             + [(3, 1, 0, 503), (3, 2, 0, 503)] + [(4, 1, 0, 200), (4, 3, 5, 200)] + [(5, a, 2 * a, 500) for a in range(1, 7)])
+    landed = spark.createDataFrame([(r, a, f"u{r}", s, code, "x") for r, a, s, code in tries],
+                                   "request_id long, attempt int, url string, s long, http_status int, body string")
+    got = {r.request_id: (r.attempts, r.succeeded, r.broken)
+           for r in fetch.retry_report(landed.withColumn("fetched_at", F.timestamp_seconds("s"))).collect()}
+    assert got == {1: (2, True, []), 2: (5, False, []), 3: (2, False, ["no pause", "gave up early"]),
+                   4: (2, True, ["attempt missing", "went on after success"]), 5: (6, False, ["too many attempts"])}
