@@ -52,3 +52,12 @@ def test_padded_readings_of_many_days(spark):
     known = {(day, family, time): (value, ok) for day, family, _, time, value, ok in rows}
     grid = {(a[0], b[1], a[3]) for a in rows for b in rows if a[0] == b[0]}
     assert got == {cell: known.get(cell, (None, None)) for cell in grid}
+
+
+def test_padded_readings_make_no_object_for_each_cell(spark):
+    cr = spark.createDataFrame([(dt.date(2031, 1, 1), "f", "p", 60, 1.0, 1)],  # made up
+                               "day date, familyid string, paramcd string, time long, value double, validated int")
+    cr = cr.withColumn("ts", F.timestamp_seconds("time"))
+    axis = operators.time_axis(cr)
+    padded = operators.padded_readings(operators.grid_cells(cr, axis), axis)
+    assert "arrays_zip" not in padded._jdf.queryExecution().optimizedPlan().toString()
