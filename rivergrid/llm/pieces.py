@@ -24,8 +24,11 @@ from rivergrid.llm.common import utf8
 BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 UNKNOWN_TEXT = " ⁇ "
-CACHED_WORDS = 500_000
-CHARACTERS_AT_ONCE = 4_000_000
+# What a worker remembers of the words it has seen.  Words of a script without blanks can be as long as a text.
+CACHED_WORDS = 300_000
+CACHED_TOKENS = 2_000_000
+# Some arrays need dozens of bytes for each character.
+CHARACTERS_AT_ONCE = 500_000
 NO_PAIR = np.int32(2 ** 31 - 1)
 
 # The kinds of pieces in a model file.
@@ -178,7 +181,7 @@ class PieceTokenizer:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts, and the number of tokens of each."""
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > CACHED_WORDS or len(self.ids) > CACHED_TOKENS:
             self.forget()
         words = [self.word.findall(" " + t.replace(BLANK, " ")) if t else [] for t in texts]
         new = list({w for ws in words for w in ws if w not in self.known})

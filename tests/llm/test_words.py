@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +47,16 @@ def test_pieces_equal_those_of_the_library(docs, none):
     assert none.select(pieces.decode(F.array().cast("array<int>"), tokenizer)).count() == 0
 
 
+def test_long_words_are_not_remembered_for_ever():
+    tokenizer = pieces.PieceTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    draw = random.Random(3)
+    for _ in range(60):
+        text = "".join(chr(draw.randrange(0x4E00, 0x9FFF)) for _ in range(20_000))  # made up, without blanks
+        ids, _ = tokenizer.encode([text])
+        assert tokenizer.decode(ids, np.array([len(ids)])) == [text]
+    assert len(tokenizer.ids) <= 2_100_000
+
+
 def test_pieces_of_random_texts():
     """Rows of blanks and of equal letters, and mixed scripts, made up for the test."""
     from sentencepiece import SentencePieceProcessor
