@@ -98,3 +98,11 @@ def test_revision_report_counts(spark):
     assert (got["readings"], got["arrivals"]) == (5, 9)
     assert (got["revised"], got["value_changed"], got["promoted"], got["demoted"],
             got["unchanged_repeats"]) == (3, 2, 1, 1, 1)
+
+
+def test_versions_move_to_their_key_before_they_are_sorted(spark):
+    for merge in (upsert.upsert_observations, upsert.current_readings):
+        plan = merge(arrivals(spark))._jdf.queryExecution().sparkPlan().toString()
+        lines = plan.splitlines()
+        moved = next(i for i, line in enumerate(lines) if "RepartitionByExpression" in line or "Exchange" in line)
+        assert moved > max(i for i, line in enumerate(lines) if "Aggregate" in line)
