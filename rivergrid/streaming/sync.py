@@ -25,15 +25,19 @@ from rivergrid.settings import DEFAULT_OFFSET
 
 
 def start_sync(spark: SparkSession, source_path: str, root: str, offset: str = DEFAULT_OFFSET,
-               files_per_batch: int = 1, available_now: bool = True, checkpoint: str | None = None):
+               files_per_batch: int | None = None, available_now: bool = True, checkpoint: str | None = None):
     """Start the stream from ``source_path`` (a folder or file of arrivals) into ``root``.
 
     Returns the ``StreamingQuery``; with ``available_now`` it stops after
-    consuming what is there.
+    consuming what is there.  A batch takes all files that have arrived, or at
+    most ``files_per_batch``.  Each batch rewrites the days it touches, so
+    many small batches write the same days again and again.
     """
     from rivergrid.plans.jobs import store_arrivals
 
-    reader = spark.readStream.schema(READING_ARRIVALS).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(READING_ARRIVALS)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     folder, name = _stream_folder(spark, source_path)
     if name is not None:
         # A file stream watches a folder; a single file is watched through its folder.
@@ -60,7 +64,7 @@ def _stream_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
 
 
 def sync_until_caught_up(spark: SparkSession, source_path: str, root: str,
-                         offset: str = DEFAULT_OFFSET, files_per_batch: int = 1) -> str:
+                         offset: str = DEFAULT_OFFSET, files_per_batch: int | None = None) -> str:
     """Run the stream until every available arrival is merged; returns the table path."""
     q = start_sync(spark, source_path, root, offset, files_per_batch)
     q.awaitTermination()

@@ -50,7 +50,7 @@ def test_incremental_sync_equals_batch(spark, tmp_path):
     arrivals.repartition(4, "ingest_seq").write.parquet(src)
     from rivergrid.streaming.sync import sync_until_caught_up
     root = str(tmp_path / "sync")
-    path = sync_until_caught_up(spark, src, root)
+    path = sync_until_caught_up(spark, src, root, files_per_batch=1)
     streamed = observation_table.read_observations(spark, path)
     batch = jobs.daily_table_write(spark, folder, str(tmp_path / "batch"))
     assert rows(streamed, batch.columns) == rows(batch)
@@ -59,6 +59,14 @@ def test_incremental_sync_equals_batch(spark, tmp_path):
     assert rows(observation_table.read_observations(spark, path), batch.columns) == rows(batch)
 
 
+def test_incremental_sync_writes_waiting_files_at_once(spark, tmp_path):
+    src, root = str(tmp_path / "arrivals"), tmp_path / "sync"
+    read_table(spark, data_dir(SMALL), "reading_arrivals").repartition(4, "ingest_seq").write.parquet(src)
+    from rivergrid.streaming.sync import sync_until_caught_up
+    sync_until_caught_up(spark, src, str(root))
+    assert [p.name for p in (root / "_checkpoint" / "commits").iterdir() if p.name.isdigit()] == ["0"]
+
+
 def test_cube_read_back_law(spark, tmp_path):
     folder = data_dir(SMALL)
     back = jobs.cube_read_back(spark, folder, str(tmp_path / "cube"))
