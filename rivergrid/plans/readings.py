@@ -16,7 +16,8 @@ from rivergrid.sources.tables import read_table
 
 
 def upserted(spark: SparkSession, folder: str) -> DataFrame:
-    return upsert.upsert_observations(read_table(spark, folder, "reading_arrivals"))
+    arrivals = read_table(spark, folder, "reading_arrivals")
+    return upsert.upsert_observations(arrivals, tasks=upsert.merge_tasks(arrivals))
 
 
 def merged_once(spark: SparkSession, folder: str, offset: str = DEFAULT_OFFSET) -> DataFrame:
@@ -26,7 +27,8 @@ def merged_once(spark: SparkSession, folder: str, offset: str = DEFAULT_OFFSET)
     otherwise scan and merge all arrivals again.
     """
     path = new_job_dir(spark, "readings")
-    current = upsert.current_readings(read_table(spark, folder, "reading_arrivals"))
+    arrivals = read_table(spark, folder, "reading_arrivals")
+    current = upsert.current_readings(arrivals, upsert.merge_tasks(arrivals))
     upsert.with_day(current, offset).write.parquet(path)
     return spark.read.parquet(path)
 

@@ -106,3 +106,20 @@ def test_versions_move_to_their_key_before_they_are_sorted(spark):
         lines = plan.splitlines()
         moved = next(i for i, line in enumerate(lines) if "RepartitionByExpression" in line or "Exchange" in line)
         assert moved > max(i for i, line in enumerate(lines) if "Aggregate" in line)
+
+
+def test_readings_of_a_series_and_date_are_merged_in_one_task(spark):
+    start = dt.datetime(2031, 3, 2)
+    rows = [(i, start + dt.timedelta(minutes=i), f"HWS:0000000{i % 5}:00060:00011:00001", "HWS:1:00011:00001", "00060", 1.0, "A",
+             start, start) for i in range(200)]
+    df = spark.createDataFrame(rows, "ingest_seq long, ts timestamp, seriesid string, familyid string, paramcd string, "
+                                     "value double, qualifiers string, imported timestamp, updated timestamp")
+    for merged in (upsert.upsert_observations(df, tasks=16), upsert.current_readings(df, tasks=16)):
+        assert merged.count() == 200 and merged.rdd.getNumPartitions() == 16
+        assert {r.n for r in merged.withColumn("task", F.spark_partition_id()).groupBy("seriesid")
+                .agg(F.count_distinct("task").alias("n")).collect()} == {1}
+
+
+def test_merging_takes_more_tasks_for_more_arrivals(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "ARRIVALS_PER_TASK", 10)
+    assert upsert.merge_tasks(spark.range(10_000)) == 1001
