@@ -42,6 +42,15 @@ def test_daily_table_write_is_idempotent_and_day_scoped(spark, tmp_path):
     assert rows(observation_table.read_observations(spark, f"{root}/observations")) == before
 
 
+def test_a_large_day_is_merged_and_written_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(observation_table, "READINGS_PER_FILE", 50)
+    folder = data_dir(SMALL)
+    jobs.daily_table_write(spark, folder, str(tmp_path / "obs"))
+    placed = spark.read.parquet(str(tmp_path / "obs/observations")).withColumn("file", F.input_file_name())
+    assert placed.groupBy("day").agg(F.count_distinct("file").alias("n")).agg(F.max("n")).first()[0] > 1
+    assert placed.groupBy("day", "seriesid").agg(F.count_distinct("file").alias("n")).agg(F.max("n")).first()[0] == 1
+
+
 def test_incremental_sync_equals_batch(spark, tmp_path):
     folder = data_dir(SMALL)
     src = str(tmp_path / "arrivals")
