@@ -11,6 +11,7 @@ from rivergrid.plans.readings import DAILY_STATISTICS_SQL, daily_statistics, mer
 from rivergrid.plans.sql_common import UPSERTED_CTE, with_ctes
 from rivergrid.plans.subsets import SUBSET_MEMBERSHIP_SQL, subset_membership
 from rivergrid.settings import FLOW, new_job_dir
+from rivergrid.sources import observation_table as obs_table
 from rivergrid.sources.tables import read_table
 
 
@@ -96,8 +97,9 @@ def observation_history(spark: SparkSession, folder: str, root: str | None = Non
     any arrival.
     """
     root = root.rstrip("/") if root else new_job_dir(spark, "observation_history")
-    history = upsert.observation_history(read_table(spark, folder, "reading_arrivals"))
-    (history.withColumn("day", local_day(F.col("ts"))).hint("rebalance", "day")
+    arrivals = read_table(spark, folder, "reading_arrivals").where("ts IS NOT NULL").withColumn("day", local_day(F.col("ts")))
+    dealt = obs_table.dealt_by_day(arrivals, obs_table.day_counts(arrivals))
+    (upsert.observation_history(dealt, within=["day", "part"]).drop("part")
      .write.mode("overwrite").partitionBy("day").parquet(f"{root}/history"))
     return spark.read.parquet(f"{root}/history").drop("day")
 

@@ -10,6 +10,7 @@ from rivergrid.operators import analysis, upsert
 from rivergrid.operators.dimensions import refreshed_rows, refreshed_sensors
 from rivergrid.plans import analysis as a
 from rivergrid.plans import jobs
+from rivergrid.sources import observation_table
 from tests.conftest import assert_same, canon, data_dir, duck, spark_rows
 
 CASES = [
@@ -97,3 +98,11 @@ def test_refresh_dimensions_writes_tables(spark, tmp_path):
     payloads = spark.read.parquet(f"{data_dir('odd')}/rdb_payloads.parquet")
     assert failed.count() == payloads.where("http_status IS DISTINCT FROM 200 OR body IS NULL").count()
     assert spark.read.parquet(str(tmp_path / "site_metadata")).count() > 0
+
+
+def test_history_of_a_large_day_is_written_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(observation_table, "READINGS_PER_FILE", 50)
+    a.observation_history(spark, data_dir("sf0.001"), str(tmp_path))
+    placed = spark.read.parquet(str(tmp_path / "history")).withColumn("file", F.input_file_name())
+    assert placed.groupBy("day").agg(F.count_distinct("file").alias("n")).agg(F.max("n")).first()[0] > 1
+    assert placed.groupBy("day", "seriesid").agg(F.count_distinct("file").alias("n")).agg(F.max("n")).first()[0] == 1
