@@ -108,3 +108,10 @@ def test_harvest_goes_on_after_a_stop(spark, tmp_path):
     fetched = responses.count()
     # All requests have a usable response, so the next run sends none.
     assert harvest(no_service) == listed and spark.read.parquet(f"{root}/responses/{DAY}").count() == fetched
+
+
+def test_only_days_of_the_source_are_merged_for_the_comparison(spark):
+    readings = spark.sql("SELECT * FROM VALUES (DATE'2031-03-01', 'a'), (DATE'2031-03-02', 'a'), (DATE'2031-03-02', 'b') AS t(day, familyid)")
+    source = spark.sql("SELECT DATE'2031-03-02' AS day")
+    kept = audit.published_readings(readings, spark.sql("SELECT 'a' AS familyid"), source)
+    assert [(r.day, r.familyid) for r in kept.collect()] == [(dt.date(2031, 3, 2), "a")]
