@@ -108,3 +108,10 @@ def test_dirty_document(spark):
     assert (r.station_nm, r.agency_cd, r.site_no, r.huc_cd, r.county_cd, r.state_cd, r.dd_nu) == (
         "  A & B  ", "SYN", "00000007", "05010203", "17001", None, 4)
     assert (r.dec_lat_va, r.dec_long_va, r.familyid) == (40.5, -90.25, "SYN:00000007:00011:00004")
+
+
+def test_more_text_is_parsed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(waterml, "BYTES_PER_TASK", 10)
+    responses = spark.range(100).selectExpr("id AS request_id", "1 AS attempt", "repeat('x', 50) AS body")
+    assert waterml.spread(responses).rdd.getNumPartitions() == 501
+    assert waterml.spread(responses, 3).rdd.getNumPartitions() == 3
