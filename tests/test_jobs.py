@@ -51,6 +51,11 @@ def test_a_large_day_is_merged_and_written_in_parts(spark, tmp_path, monkeypatch
     assert placed.groupBy("day", "seriesid").agg(F.count_distinct("file").alias("n")).agg(F.max("n")).first()[0] == 1
 
 
+def test_landed_responses_are_parsed_once_for_their_readings(spark, tmp_path):
+    jobs.ingest_payloads(spark, data_dir(SMALL), str(tmp_path))
+    assert len(list((tmp_path / "_staging").glob("parsed-*"))) == 1
+
+
 def test_incremental_sync_equals_batch(spark, tmp_path):
     folder = data_dir(SMALL)
     src = str(tmp_path / "arrivals")
