@@ -145,18 +145,29 @@ def grid_cells(cr: DataFrame, axis: DataFrame) -> DataFrame:
     return cube_grid(cr).join(series_cells(cr, axis), SERIES_KEY, "left")
 
 
+# Fields of the sparse cells, their types and the dense columns made from them.
+DENSE = [("value", "double", "values"), ("validated", "int", "flags")]
+
+
+def empty_arrays(lengths: DataFrame) -> DataFrame:
+    """Each day's ``times`` with arrays of so many nulls, ``_values`` and ``_flags``."""
+    return lengths.select("day", "times", *[
+        F.array_repeat(F.lit(None).cast(dtype), F.col("times")).alias(f"_{name}") for _, dtype, name in DENSE])
+
+
 def densify(sparse: DataFrame, lengths: DataFrame) -> DataFrame:
     """Replace sparse ``cells`` by dense ``values`` and ``flags`` with the day's ``times``.
 
     ``lengths`` (``axis_lengths``) has one row per day, so it is broadcast
     and the dense arrays are built in the tasks that already hold the
-    sparse rows, after the last shuffle.
+    sparse rows, after the last shuffle.  Most series of a wide grid have no
+    reading; they share one array of nulls per day instead of building their own.
     """
     cols = [c for c in sparse.columns if c != "cells"]
-    j = sparse.join(F.broadcast(lengths), "day")
-    return j.select(*cols, "times",
-                    dense_array(F.col("cells"), F.col("times"), "value", "double").alias("values"),
-                    dense_array(F.col("cells"), F.col("times"), "validated", "int").alias("flags"))
+    j = sparse.join(F.broadcast(empty_arrays(lengths)), "day")
+    return j.select(*cols, "times", *[
+        F.when(F.col("cells").isNull(), F.col(f"_{name}")).otherwise(
+            dense_array(F.col("cells"), F.col("times"), field, dtype)).alias(name) for field, dtype, name in DENSE])
 
 
 def cube_matrix(cr: DataFrame, axis: DataFrame | None = None) -> DataFrame:

@@ -61,3 +61,12 @@ def test_padded_readings_make_no_object_for_each_cell(spark):
     axis = operators.time_axis(cr)
     padded = operators.padded_readings(operators.grid_cells(cr, axis), axis)
     assert "arrays_zip" not in padded._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_series_without_readings_share_one_empty_array_per_day(spark):
+    sparse = spark.sql("SELECT DATE'2031-03-01' AS day, id, IF(id = 1, array(named_struct('ts_idx', 2, 'value', 5.0D, 'validated', 1)), NULL)"
+                       " AS cells FROM range(3)")
+    dense = operators.densify(sparse, spark.sql("SELECT DATE'2031-03-01' AS day, 3 AS times"))
+    assert {r.id: (r["values"], r["flags"]) for r in dense.collect()} == {
+        0: ([None] * 3, [None] * 3), 1: ([None, 5.0, None], [None, 1, None]), 2: ([None] * 3, [None] * 3)}
+    assert {"_values", "_flags"} <= set(operators.empty_arrays(spark.sql("SELECT DATE'2031-03-01' AS day, 3 AS times")).columns)
