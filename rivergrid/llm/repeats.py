@@ -38,11 +38,13 @@ from rivergrid.llm.common import stage, utf8
 
 BASE = 0xD1342543DE82EF95
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
-# Units of a document, and bytes of several documents, that are hashed at once.
+# Units of a document, and bytes of several documents, that are hashed at once; more do not fit a processor's cache.
 SLICE = 1 << 20
-BUFFER = 1 << 21
+BUFFER = 1 << 18
 # Text that the tasks of each step receive.
 KEYS_PER_BUCKET = 2_000_000
+KEYS_AT_ONCE = 500_000
+TEXT_PER_PART = 16_000_000
 BYTES_PER_TASK = 8_000_000
 MATCH_BYTES = 1 << 20
 SEGMENTS_PER_BLOCK = 8
@@ -108,24 +110,24 @@ def segments(units: Units, texts: Iterable[bytes]) -> Iterator[Segments]:
 
 
 def _segments(units: Units, parts: list[tuple[int, int, bytes]]) -> Segments:
-    buffer = b" ".join(p for _, _, p in parts)
+    buffer = (b" " if units.words else b"").join(p for _, _, p in parts)
     data = np.frombuffer(buffer, np.uint8)
     sizes = np.array([len(p) for _, _, p in parts])
-    begins = np.cumsum(sizes + 1) - sizes - 1
     if units.words:
         space = np.flatnonzero(data == 32)
         start, end = np.append(0, space + 1), np.append(space, len(data))
-        first_unit = np.searchsorted(start, begins)
+        first_unit = np.searchsorted(start, np.cumsum(sizes + 1) - sizes - 1)
+        gram = start[:len(start) - units.gram + 1], end[units.gram - 1:]
     else:
-        start = np.delete(np.arange(len(data)), begins[1:] - 1)
+        start = np.arange(len(data))
         end = start + 1
         first_unit = np.cumsum(sizes) - sizes
+        gram = slice(0, len(data) - units.gram + 1), slice(units.gram, None)
     # Hashes of byte ranges by prefix sums of a polynomial.
     power = np.cumprod(np.full(len(data), BASE, np.uint64))
     prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * power, dtype=np.uint64)])
     inverse = np.cumprod(np.full(len(data), pow(BASE, -1, 1 << 64), np.uint64))
-    grams = (prefix[end[units.gram - 1:]] - prefix[start[:len(start) - units.gram + 1]]) \
-        * inverse[start[:len(start) - units.gram + 1]]
+    grams = (prefix[gram[1]] - prefix[gram[0]]) * inverse[gram[0]]
     del prefix, inverse, power
     grams ^= grams >> np.uint64(31)
     grams *= SPREAD
@@ -138,13 +140,17 @@ def _segments(units: Units, parts: list[tuple[int, int, bytes]]) -> Segments:
         span *= 2
     count = len(grams) - wide + 1
     least = np.minimum(least[:count], least[wide - span:wide - span + count])
-    # Only windows within one part.
-    part = np.repeat(np.arange(len(parts)), np.diff(np.append(first_unit, len(start))))
-    whole = np.flatnonzero(part[:count] == part[units.window - 1:units.window - 1 + count])
-    anchor, part = (least[whole] & PLACE).astype(np.int64), part[whole]
-    at = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
-    low, high = whole[at], whole[np.append(at[1:], len(whole)) - 1]
-    anchor, part = anchor[at], part[at]
+    # A segment ends where the anchor changes; windows across two parts are left out.
+    last_unit = np.append(first_unit[1:], len(start))
+    begins = np.append(True, least[1:] != least[:-1])
+    begins[first_unit] = True
+    begins[last_unit[:-1] - units.window + 1] = True
+    low = np.flatnonzero(begins)
+    high = np.append(low[1:], count) - 1
+    part = np.searchsorted(first_unit, low, "right") - 1
+    whole = low + units.window <= last_unit[part]
+    low, high, part = low[whole], high[whole], part[whole]
+    anchor = (least[low] & PLACE).astype(np.int64)
     rows, bases = np.array([p[0] for p in parts]), np.array([p[1] for p in parts])
     return Segments(rows[part], low - first_unit[part] + bases[part], high - low + 1,
                     grams[anchor].view(np.int64), start[anchor] - start[low], start[low], end[high + units.window - 1], buffer)
@@ -219,38 +225,56 @@ def _several(key: np.ndarray, block: np.ndarray) -> np.ndarray:
     return np.repeat(np.logical_or.reduceat(block != np.repeat(block[starts], sizes), starts), sizes)
 
 
+def _by_number(number: np.ndarray, columns: dict[str, np.ndarray]) -> dict[str, pa.Array]:
+    """Each number once, with the entries of ``columns`` that have it as bytes."""
+    order = np.argsort(number, kind="stable")
+    number = number[order]
+    starts = np.flatnonzero(np.append(True, number[1:] != number[:-1])) if len(number) else np.zeros(0, np.int64)
+    ends = np.append(starts[1:], len(number))
+    parts = {name: column[order] for name, column in columns.items()}
+    return {"number": pa.array(number[starts].astype(np.int64)),
+            **{name: pa.array([column[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())
+               for name, column in parts.items()}}
+
+
 def _shared_keys(docs: DataFrame, units: Units) -> DataFrame:
-    """``doc`` and ``keys``: its hashes that different blocks have, shortened and in several rows.
+    """``doc`` and ``keys``: its hashes that different blocks have, shortened.
 
     Of equal blocks, only that of the smallest document counts, as the others are known to be repeated.
+    Hashes meet in buckets, and return to their documents in parts of the collection: a row for each
+    bucket and document would make ever more rows of a document as the collection grows.
     """
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = size // (KEYS_PER_BUCKET * (6 if units.words else 12)) + 1
+    doc_parts = size // TEXT_PER_PART + 1
+
+    def bundle(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        doc, key, block = (np.concatenate(column) for column in zip(*held))
+        order = np.lexsort((doc, block, key))
+        key, block, doc = key[order], block[order], doc[order]
+        once = np.append(True, (key[1:] != key[:-1]) | (block[1:] != block[:-1]))
+        key, block, doc = key[once], block[once], doc[once]
+        # Two of its blocks are enough to compare a key with those of other texts.
+        known = np.zeros(len(key), bool)
+        known[2:] = key[2:] == key[:-2]
+        return pa.RecordBatch.from_pydict(_by_number(
+            key.view(np.uint64) % np.uint64(buckets), {"docs": doc, "keys": _short(key), "blocks": block, "known": known}))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for s in segments(units, batch.column(1).to_pylist()):
                 at, end = _block_ranges(s)
                 block = np.array([xxhash.xxh3_64_intdigest(s.buffer[a:b]) & 0xFFFFFFFF for a, b in zip(s.start[at], end)],
                                  np.uint32)
-                block = np.repeat(block, np.diff(np.append(at, len(s.key))))
-                doc = ids[s.row]
-                order = np.lexsort((doc, block, s.key))
-                key, block, doc = s.key[order], block[order], doc[order]
-                once = np.append(True, (key[1:] != key[:-1]) | (block[1:] != block[:-1]))
-                key, block, doc = key[once], block[once], doc[once]
-                # Two of its blocks are enough to compare a key with those of other texts.
-                known = np.zeros(len(key), bool)
-                known[2:] = key[2:] == key[:-2]
-                bucket = key.view(np.uint64) % np.uint64(buckets)
-                order = np.argsort(bucket, kind="stable")
-                starts = np.flatnonzero(np.diff(bucket[order].astype(np.int64), prepend=-1))
-                parts = np.split(order, starts[1:]) if len(starts) else []
-                yield pa.RecordBatch.from_pydict({
-                    "bucket": pa.array(bucket[order][starts].astype(np.int64)),
-                    **{name: pa.array([column[part].tobytes() for part in parts], pa.binary())
-                       for name, column in (("docs", doc), ("keys", _short(key)), ("blocks", block), ("known", known))}})
+                held.append((ids[s.row], s.key, np.repeat(block, np.diff(np.append(at, len(s.key))))))
+                count += len(s.key)
+                if count > KEYS_AT_ONCE:
+                    yield bundle(held)
+                    held, count = [], 0
+        if held:
+            yield bundle(held)
 
     def compare(table: pa.Table) -> pa.Table:
         doc, key, block, known = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (
@@ -258,14 +282,16 @@ def _shared_keys(docs: DataFrame, units: Units) -> DataFrame:
         order = np.argsort(key[~known], kind="stable")
         shared = order[_several(key[~known][order], block[~known][order])]
         doc, key = np.append(doc[known], doc[~known][shared]), np.append(key[known], key[~known][shared])
-        order = np.argsort(doc, kind="stable")
-        doc, key = doc[order], key[order]
-        starts = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])) if len(doc) else np.zeros(0, int)
-        return pa.table({"doc": pa.array(doc[starts], pa.int64()),
-                         "keys": pa.array([k.tobytes() for k in np.split(key, starts[1:])][:len(starts)], pa.binary())})
+        return pa.table(_by_number((doc.view(np.uint64) * SPREAD >> np.uint64(32)) % np.uint64(doc_parts), {"docs": doc, "keys": key}))
+
+    def of_documents(table: pa.Table) -> pa.Table:
+        doc, key = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("docs", np.int64), ("keys", np.uint32)))
+        return pa.table(_by_number(doc, {"keys": key}))
 
-    return (docs.select("doc", "text").mapInArrow(find, "bucket long, docs binary, keys binary, blocks binary, known binary")
-            .groupBy("bucket").applyInArrow(compare, "doc long, keys binary"))
+    return (docs.select("doc", "text")
+            .mapInArrow(find, "number long, docs binary, keys binary, blocks binary, known binary")
+            .groupBy("number").applyInArrow(compare, "number long, docs binary, keys binary")
+            .groupBy("number").applyInArrow(of_documents, "number long, keys binary").withColumnRenamed("number", "doc"))
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -295,13 +321,13 @@ def repeated_windows(docs: DataFrame, units: Units, match: Matcher) -> DataFrame
     """
     blocks = _repeated_blocks(docs, units)
     known = blocks.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("first", "windows"))).alias("known"))
-    shared = _shared_keys(docs, units).groupBy("doc").agg(F.collect_list("keys").alias("keys"))
+    shared = _shared_keys(docs, units)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdDecompressor()
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            keys = [np.frombuffer(b"".join(k), np.uint32) for k in batch.column(2).to_pylist()]
+            keys = [np.frombuffer(k, np.uint32) for k in batch.column(2).to_pylist()]
             row = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
             wanted = np.sort(_in_row(row, np.concatenate([*keys, np.zeros(0, np.uint32)])))
             known = batch.column(3)

@@ -127,6 +127,15 @@ def test_a_frequent_line_in_different_text_is_spread(spark, none, monkeypatch, m
                  apply[module], units.window, units.words)
 
 
+@pytest.mark.parametrize("units", [suffix_dedup.BYTES, phrase_dedup.WORDS])
+def test_shared_hashes_make_one_row_per_document(spark, monkeypatch, units):
+    """However many buckets compare the hashes of a larger collection."""
+    monkeypatch.setattr(repeats, "KEYS_PER_BUCKET", 500)
+    docs = spark.createDataFrame(edited_copies(), "doc long, text string").withColumn("text", F.encode("text", "utf-8"))
+    found = [r["doc"] for r in repeats._shared_keys(docs, units).collect()]
+    assert found and len(found) == len(set(found))
+
+
 def test_rows_without_id_stay_whole(spark):
     text = " ".join(map(str, range(100)))
     docs = spark.createDataFrame([(1, text), (2, text), (None, text), (None, text)], "doc_id long, text string")
